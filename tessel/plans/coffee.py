@@ -141,7 +141,7 @@ def coffee_state_history(spark: SparkSession, base: str, segment_seconds: int =
                       accepted_flag(F.col("action"), F.col("requested")).alias("accepted"))
 
 
-_EFFECTS_CTE = """
+EFFECTS_CTE = """
 WITH ev AS (SELECT DISTINCT ON (event_id) * FROM coffee_orders),
 fx AS (
   SELECT *, CASE WHEN action = 'set' AND requested IN ('expreso', 'capuchino', 'cortado', 'doble') THEN requested
@@ -151,7 +151,7 @@ fx AS (
 )
 """
 
-COFFEE_STATE_HISTORY_SQL = _EFFECTS_CTE + """
+COFFEE_STATE_HISTORY_SQL = EFFECTS_CTE + """
 SELECT event_id, machine_id, event_time, action,
        last(eff IGNORE NULLS) OVER (PARTITION BY machine_id ORDER BY event_time, event_id
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state,
@@ -181,7 +181,7 @@ def coffee_machine_status(spark: SparkSession, base: str) -> DataFrame:
                     status_text(F.col("state")).alias("status"))
 
 
-COFFEE_MACHINE_STATUS_SQL = _EFFECTS_CTE + """
+COFFEE_MACHINE_STATUS_SQL = EFFECTS_CTE + """
 SELECT machine_id, arg_max(eff, (event_time, event_id)) FILTER (WHERE eff IS NOT NULL) AS state,
        count(*) AS n_events, count(*) FILTER (WHERE accepted = false) AS n_rejected,
        max(event_time) AS last_event_time,
@@ -234,11 +234,3 @@ def read_coffee_state(spark: SparkSession, root: str) -> DataFrame:
     return st.select("machine_id", F.col("state_at.value").alias("state"), "n_events",
                      F.col("last_at.event_time").alias("last_event_time"),
                      F.col("last_at.event_id").alias("last_event_id"))
-
-
-COFFEE_STATE_UPSERT_SQL = _EFFECTS_CTE + """
-SELECT machine_id, arg_max(eff, (event_time, event_id)) FILTER (WHERE eff IS NOT NULL) AS state,
-       count(*) AS n_events, max(event_time) AS last_event_time,
-       arg_max(event_id, (event_time, event_id)) AS last_event_id
-FROM fx GROUP BY machine_id
-"""

@@ -213,9 +213,3 @@ def read_study_totals(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "student_id BIGINT, total_hours BIGINT, n_reports BIGINT, "
                                          "last_logged_at TIMESTAMP")
     return st.select("student_id", "total_hours", "n_reports", "last_logged_at")
-
-
-STUDY_HOURS_UPSERT_SQL = """
-SELECT student_id, CAST(sum(hours) AS BIGINT) AS total_hours, count(*) AS n_reports, max(logged_at) AS last_logged_at
-FROM (SELECT DISTINCT ON (log_id) * FROM study_log) WHERE hours >= 0 GROUP BY student_id
-"""
