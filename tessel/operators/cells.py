@@ -54,7 +54,7 @@ def shape_report(
         *extents,
         F.count(F.lit(1)).alias("n_cells"),
         (F.sum(COPIES) - F.count(F.lit(1))).alias("n_repeats"),
-        F.min(F.least(*[F.col(c) for c in coords])).alias("_min_coord"),
+        F.min(F.least(*[F.col(c) for c in coords]) if len(coords) > 1 else F.col(coords[0])).alias("_min_coord"),
     )
     size = F.lit(1).cast("bigint")
     for a in range(len(coords)):
@@ -114,3 +114,40 @@ def unflat(flat: F.Column, shape: Sequence[F.Column | int]) -> list[F.Column]:
     for a, d in enumerate(dims):
         out.append(F.pmod(F.floor(flat / strides[a]).cast("bigint"), d.cast("bigint")))
     return out
+
+
+def from_nested(df: DataFrame, key: str | Sequence[str], col: str, rank: int) -> DataFrame:
+    """Nested lists (``rank`` levels deep) to a cell table ``key, i0 .. i{rank-1}, v``.
+
+    One ``posexplode`` per level; each runs inside the scan's generated code.
+    Ragged input is not rejected here -- check it with :func:`rectangular_report`
+    first, and keep only complete arrays with :func:`valid_cells`.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    out = df.select(*keys, F.col(col).alias("_l0"))
+    for level in range(rank):
+        out = out.select(
+            *keys, *[f"i{a}" for a in range(level)],
+            F.posexplode(f"_l{level}").alias(f"i{level}", f"_l{level + 1}"),
+        ).withColumn(f"i{level}", F.col(f"i{level}").cast("bigint"))
+    return out.withColumnRenamed(f"_l{rank}", "v")
+
+
+def rectangular_report(df: DataFrame, key: str | Sequence[str], col: str, rank: int) -> DataFrame:
+    """Per key: least and greatest list length at every nesting depth, and
+    whether the nesting is rectangular (equal lengths at each depth, no
+    missing list).  Lengths at depth d are gathered with ``flatten`` inside the
+    row, then reduced by one aggregate per key."""
+    keys = [key] if isinstance(key, str) else list(key)
+    levels = [F.array(F.col(col))]
+    for _ in range(rank - 1):
+        levels.append(F.flatten(levels[-1]))
+    aggs = []
+    for d, lv in enumerate(levels):
+        sizes = F.transform(lv, lambda x: F.coalesce(F.size(x), F.lit(-1)))
+        aggs += [F.min(F.array_min(sizes)).alias(f"min_len{d}"), F.max(F.array_max(sizes)).alias(f"max_len{d}")]
+    rep = df.groupBy(*keys).agg(*aggs)
+    ok = F.lit(True)
+    for d in range(rank):
+        ok = ok & (F.col(f"min_len{d}") == F.col(f"max_len{d}")) & (F.col(f"min_len{d}") >= 0)
+    return rep.withColumn("rectangular", ok)
