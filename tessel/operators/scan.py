@@ -46,66 +46,99 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def running_sum(
+def segmented_scan(
     df: DataFrame,
     keys: str | Sequence[str],
-    order: Sequence[str | Column],
-    value: Column,
-    out: str,
+    order: Sequence[str],
     segment: Column,
+    sums: dict[str, Column] | None = None,
+    lasts: dict[str, Column] | None = None,
+    numbers: Sequence[str] = (),
     peers: bool = False,
 ) -> DataFrame:
-    """Add column ``out``: the sum of ``value`` over the key's rows up to and
-    including this row in ``order`` (NULL values count as 0).
+    """Several ordered scans per key in one pass.
+
+    Adds, for every row:
 
-    With ``peers=True`` rows tied on every order column form one step and all
-    get the total after the whole step (a RANGE frame); otherwise ``order``
-    must be unique within a key.
+    * ``sums[out]``  -- running sum of a column (NULL counts as 0)
+    * ``lasts[out]`` -- latest non-NULL value of a column at or before the row
+    * ``numbers``    -- 0, 1, 2 ... in order (``order`` must be unique)
+
+    With ``peers=True`` rows tied on all ``order`` columns form one step and
+    see the state after the whole step (a RANGE frame); give tied rows the
+    same ``lasts`` value in that case.  All measures share one in-segment
+    window, one segment summary and one carry-in join, so the rows are
+    shuffled once whatever the number of measures.
     """
     ks = _keys(keys)
-    v = F.coalesce(value, F.lit(0))
-    with_seg = df.withColumn(SEG, segment).withColumn("_v", v)
-    frame = Window.partitionBy(*ks, SEG).orderBy(*order)
+    sums = sums or {}
+    lasts = lasts or {}
+    d = df.withColumn(SEG, segment)
+    for out, col in sums.items():
+        d = d.withColumn(f"_v_{out}", F.coalesce(col, F.lit(0)))
+    for out, col in lasts.items():
+        d = d.withColumn(f"_e_{out}", col)
+    base = Window.partitionBy(*ks, SEG).orderBy(*order)
     frame = (
-        frame.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        base.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         if peers
-        else frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = with_seg.withColumn("_local", F.sum("_v").over(frame))
-    seg_tot = with_seg.groupBy(*ks, SEG).agg(F.sum("_v").alias("_tot"))
-    carry_w = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_tot.select(*ks, SEG, F.sum("_tot").over(carry_w).alias("_carry"))
-    return (
-        local.join(carry, [*ks, SEG], "inner")
-        .withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0)))
-        .drop("_v", "_local", "_carry", SEG)
+        else base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    order_key = F.struct(*[F.col(c) for c in order])
+    seg_aggs = []
+    local = d
+    for out in sums:
+        local = local.withColumn(f"_l_{out}", F.sum(f"_v_{out}").over(frame))
+        seg_aggs.append(F.sum(f"_v_{out}").alias(f"_t_{out}"))
+    for out in lasts:
+        local = local.withColumn(f"_l_{out}", F.last(f"_e_{out}", ignorenulls=True).over(frame))
+        seg_aggs.append(F.max_by(f"_e_{out}", F.when(F.col(f"_e_{out}").isNotNull(), order_key)).alias(f"_t_{out}"))
+    for out in numbers:
+        local = local.withColumn(f"_l_{out}", F.row_number().over(base) - 1)
+        seg_aggs.append(F.count(F.lit(1)).alias(f"_t_{out}"))
+    seg = d.groupBy(*ks, SEG).agg(*seg_aggs)
+    carry_w = (Window.partitionBy(*ks) if ks else Window).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = []
+    for out in list(sums) + list(numbers):
+        carry_cols.append(F.sum(f"_t_{out}").over(carry_w).alias(f"_c_{out}"))
+    for out in lasts:
+        carry_cols.append(F.last(f"_t_{out}", ignorenulls=True).over(carry_w).alias(f"_c_{out}"))
+    carry = seg.select(*ks, SEG, *carry_cols)
+    j = local.join(carry, [*ks, SEG], "inner")
+    for out in list(sums) + list(numbers):
+        j = j.withColumn(out, F.col(f"_l_{out}") + F.coalesce(F.col(f"_c_{out}"), F.lit(0)))
+    for out in lasts:
+        j = j.withColumn(out, F.coalesce(F.col(f"_l_{out}"), F.col(f"_c_{out}")))
+    tmp = [c for c in j.columns if c.startswith(("_v_", "_e_", "_l_", "_c_"))]
+    return j.drop(SEG, *tmp)
+
+
+def running_sum(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    segment: Column,
+    peers: bool = False,
+) -> DataFrame:
+    """Add column ``out``: the sum of ``value`` over the key's rows up to and
+    including this row in ``order`` (NULL values count as 0).  With
+    ``peers=True`` rows tied on every order column form one step."""
+    return segmented_scan(df, keys, order, segment, sums={out: value}, peers=peers)
 
 
 def dense_number(
     df: DataFrame,
     keys: str | Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
     out: str,
     segment: Column,
 ) -> DataFrame:
     """Add column ``out``: 0, 1, 2, ... in ``order`` within each key, with no
     gaps.  ``order`` must be unique within a key.  Pass ``keys=[]`` to number
     the whole table without sending it through one task."""
-    ks = _keys(keys)
-    with_seg = df.withColumn(SEG, segment)
-    local = with_seg.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*ks, SEG).orderBy(*order)) - 1
-    )
-    seg_cnt = with_seg.groupBy(*ks, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
-    carry_w = Window.orderBy(SEG) if not ks else Window.partitionBy(*ks).orderBy(SEG)
-    carry_w = carry_w.rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_cnt.select(*ks, SEG, F.sum("_cnt").over(carry_w).alias("_carry"))
-    return (
-        local.join(carry, [*ks, SEG], "inner")
-        .withColumn(out, (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint"))
-        .drop("_local", "_carry", SEG)
-    )
+    return segmented_scan(df, keys, order, segment, numbers=[out]).withColumn(out, F.col(out).cast("bigint"))
 
 
 def last_effect(
@@ -122,24 +155,4 @@ def last_effect(
     set the state *to* NULL, wrap values in a struct (a struct with a NULL
     field is itself not NULL).  ``order`` columns must be unique within a key.
     """
-    ks = _keys(keys)
-    with_seg = df.withColumn(SEG, segment).withColumn("_eff", effect)
-    frame = (
-        Window.partitionBy(*ks, SEG)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = with_seg.withColumn("_local", F.last("_eff", ignorenulls=True).over(frame))
-    order_key = F.struct(*[F.col(c) for c in order])
-    seg_last = with_seg.groupBy(*ks, SEG).agg(
-        F.max_by("_eff", F.when(F.col("_eff").isNotNull(), order_key)).alias("_seg_last")
-    )
-    carry_w = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_last.select(
-        *ks, SEG, F.last("_seg_last", ignorenulls=True).over(carry_w).alias("_carry")
-    )
-    return (
-        local.join(carry, [*ks, SEG], "inner")
-        .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-        .drop("_eff", "_local", "_carry", SEG)
-    )
+    return segmented_scan(df, keys, order, segment, lasts={out: effect})
