@@ -53,14 +53,14 @@ def polygon_validate(spark: SparkSession, base: str) -> DataFrame:
     fr = with_status(current_frames(spark, base))
     vs = F.col("vertices")
     lens = F.transform(F.filter(vs, lambda p: p.isNotNull()), lambda p: F.size(p))
-    last = F.element_at(vs, -1)
+    last = F.try_element_at(vs, F.lit(-1))
     return fr.select(
         *KEYS,
         F.size(vs).cast("bigint").alias("n_vertices"),
         F.array_min(lens).cast("bigint").alias("min_coords"),
         F.array_max(lens).cast("bigint").alias("max_coords"),
         "status",
-        F.when(F.col("status") == "ok", last == F.element_at(vs, 1)).alias("closed"),
+        F.when(F.col("status") == "ok", last == F.try_element_at(vs, F.lit(1))).alias("closed"),
     )
 
 
@@ -114,15 +114,20 @@ SELECT shape_id, frame, vertex, unnest(range(len(p))) AS axis, unnest(p) AS v FR
 
 
 def _close(vs: Column) -> Column:
-    """The list with its last entry replaced by a copy of the first."""
-    return F.concat(F.slice(vs, 1, F.size(vs) - 1), F.array(F.element_at(vs, 1)))
+    """The list with its last entry replaced by a copy of the first.
+
+    Safe on empty lists too, since Catalyst may evaluate it before the
+    validity filter when a later predicate is pushed below it.
+    """
+    keep = F.greatest(F.size(vs) - 1, F.lit(0))
+    return F.when(F.size(vs) > 0, F.concat(F.slice(vs, 1, keep), F.array(F.try_element_at(vs, F.lit(1))))).otherwise(vs)
 
 
 def polygon_close_rings(spark: SparkSession, base: str) -> DataFrame:
     fr = valid_frames(spark, base)
     vs = F.col("vertices")
     return fr.select(*KEYS, _close(vs).alias("vertices"),
-                     (F.element_at(vs, -1) == F.element_at(vs, 1)).alias("was_closed"))
+                     (F.try_element_at(vs, F.lit(-1)) == F.try_element_at(vs, F.lit(1))).alias("was_closed"))
 
 
 POLYGON_CLOSE_RINGS_SQL = CURRENT_FRAMES_CTE + """
@@ -223,7 +228,7 @@ def polygon_subscript(spark: SparkSession, base: str) -> DataFrame:
     length 1, axis index 1 dropped -- read straight from the packed frames."""
     st = _stacking(spark, base)
     return st.select("shape_id", F.col("f").alias("i0"), F.lit(0).cast("bigint").alias("i1"),
-                     F.element_at(F.element_at("vertices", 1), 2).alias("v"))
+                     F.try_element_at(F.try_element_at(F.col("vertices"), F.lit(1)), F.lit(2)).alias("v"))
 
 
 POLYGON_SUBSCRIPT_SQL = STACK_CTE + """
