@@ -70,3 +70,25 @@ def uniform_between(
     return F.lit(float(low)) + F.lit(float(high - low)) * uniform01(
         seed, *identity, stream=stream
     )
+
+
+def compare(x: Column, op: str, other) -> Column:
+    """Elementwise comparison where NaN compares false, as in array
+    libraries (Spark otherwise treats NaN as the largest value)."""
+    o = other if isinstance(other, Column) else F.lit(other)
+    ops = {"<": x < o, "<=": x <= o, ">": x > o, ">=": x >= o, "==": x == o, "!=": x != o}
+    if op not in ops:
+        raise ValueError(f"unknown comparison {op!r}")
+    res = ops[op]
+    nan = F.isnan(x) | (F.isnan(o) if isinstance(other, Column) or isinstance(other, float) else F.lit(False))
+    return F.when(nan, F.lit(op == "!=")).otherwise(res)
+
+
+def nan_min(x: Column) -> Column:
+    """Minimum that is NaN when any value is NaN (Spark's ``min`` skips it)."""
+    return F.when(F.max(F.isnan(x).cast("int")) == 1, F.lit(float("nan"))).otherwise(F.min(x))
+
+
+def nan_max(x: Column) -> Column:
+    """Maximum that is NaN when any value is NaN."""
+    return F.when(F.max(F.isnan(x).cast("int")) == 1, F.lit(float("nan"))).otherwise(F.max(x))

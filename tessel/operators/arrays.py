@@ -299,3 +299,103 @@ def to_nested(cells: DataFrame, keys: str | Sequence[str], value_type: str = "bi
     return packed.groupBy(*ks).agg(
         F.array_sort(F.collect_list(F.struct("i0", F.col("_r.v").alias("row")))).alias("_rows")
     ).select(*ks, F.col("_rows.row").cast(f"array<array<{value_type}>>").alias("rows"))
+
+
+def subscript(cells: DataFrame, rank: int, indexers: Sequence[int | slice]) -> DataFrame:
+    """Mixed integer and slice indexing, like ``t[:, 0:1, 1]``.
+
+    Integers drop their axis, slices keep it (renumbered from 0); missing
+    trailing indexers mean full slices.  Applied from the last axis to the
+    first, so earlier axis numbers stay valid; equal to chained indexing.
+    """
+    if len(indexers) > rank:
+        raise IndexError(f"too many indices for an array of rank {rank}")
+    out, r = cells, rank
+    for axis in reversed(range(len(indexers))):
+        ix = indexers[axis]
+        if isinstance(ix, slice):
+            if ix.step not in (None, 1):
+                raise ValueError("only unit-step slices are supported")
+            out = slice_axis(out, r, axis, ix.start, ix.stop)
+        else:
+            out = index_axis(out, r, axis, int(ix))
+            r -= 1
+    return out
+
+
+def set_slice(cells: DataFrame, rank: int, axis: int, k: int, source: DataFrame) -> DataFrame:
+    """A new array with position ``k`` of ``axis`` replaced by ``source``, an
+    array of rank ``rank - 1`` (same keys) holding the replacement.
+
+    The cells at ``k`` are dropped and the source cells are placed there; the
+    result is a union, so no join.  Chaining many updates grows the plan:
+    checkpoint in between (see :func:`tessel.session.cut_lineage`).
+    """
+    c = F.col(f"i{axis}")
+    n = F.col(extent_name(axis))
+    pos = _norm_index(k, n)
+    kept = cells.where(c != pos)
+    names = [extent_name(a) for a in range(rank)]
+    keys = [x for x in cells.columns if x not in coord_names(rank) + names + ["v"]]
+    shapes = cells.select(*keys, *names).distinct() if keys else None
+    src = source
+    # Renumber the source's axes around the inserted one.
+    for a in reversed(range(axis, rank - 1)):
+        src = src.withColumnRenamed(f"i{a}", f"i{a + 1}")
+    src_keys = [x for x in src.columns if x in keys]
+    if shapes is not None:
+        src = src.select(*src_keys, *[f"i{a}" for a in range(rank) if a != axis], "v").join(shapes, keys, "inner")
+    else:
+        first = cells.limit(1).select(*names)
+        src = src.select(*[f"i{a}" for a in range(rank) if a != axis], "v").crossJoin(F.broadcast(first))
+    src = src.withColumn(f"i{axis}", pos)
+    return kept.unionByName(src.select(*kept.columns))
+
+
+def stack(arrays_: Sequence[DataFrame], rank: int) -> DataFrame:
+    """Put equal-shaped arrays on a new leading axis, in list order.
+
+    Values are promoted to one type (integers with doubles give doubles).
+    Shapes are compared per key while the job runs: arrays that differ from
+    the first one in shape fail the job.
+    """
+    if not arrays_:
+        raise ValueError("need at least one array to stack")
+    from pyspark.sql.types import DoubleType, NumericType
+
+    types = [a.schema["v"].dataType for a in arrays_]
+    vtype = DoubleType() if any(t != types[0] for t in types) and all(isinstance(t, NumericType) for t in types) else types[0]
+    names = [extent_name(a) for a in range(rank)]
+    parts = []
+    for k, a in enumerate(arrays_):
+        rest = [c for c in a.columns if c not in coord_names(rank) + names + ["v"]]
+        parts.append(a.select(
+            *rest, F.lit(k).cast("bigint").alias("i0"),
+            *[F.col(f"i{x}").alias(f"i{x + 1}") for x in range(rank)],
+            F.col("v").cast(vtype).alias("v"),
+            F.lit(len(arrays_)).cast("bigint").alias("n0"),
+            *[F.col(extent_name(x)).alias(extent_name(x + 1)) for x in range(rank)],
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    keys = [c for c in out.columns if c not in coord_names(rank + 1) + [extent_name(a) for a in range(rank + 1)] + ["v"]]
+    # Every stacked array must share the first one's shape: compare each
+    # cell's shape with the first array's (one row per key) inside a filter.
+    cur = F.struct(*[F.col(extent_name(x + 1)).alias(f"d{x}") for x in range(rank)])
+    ref = out.where(F.col("i0") == 0).select(*keys, cur.alias("_ref")).distinct()
+    joined = out.join(ref, keys, "left") if keys else out.crossJoin(F.broadcast(ref.limit(1)))
+    ok = F.col("_ref").isNotNull() & (cur == F.col("_ref"))
+    return joined.where(
+        F.when(~ok, F.raise_error(F.lit("cannot stack arrays of different shapes"))).otherwise(F.lit(True))
+    ).drop("_ref")
+
+
+def function_table(cells: DataFrame, rank: int, fns: dict[str, Column]) -> DataFrame:
+    """Tabulate functions of ``v``: one row per cell and function, with
+    columns ``name`` and ``y``.  All functions are computed in one projection
+    and turned into rows with ``unpivot``."""
+    coords = coord_names(rank)
+    keys = [c for c in cells.columns if c not in coords + [extent_name(a) for a in range(rank)] + ["v"]]
+    wide = cells.select(*keys, *coords, F.col("v").alias("x"), *[f.alias(n) for n, f in fns.items()])
+    return wide.unpivot([*keys, *coords, "x"], list(fns), "name", "y")

@@ -463,3 +463,29 @@ MATRIX_TO_NESTED_SQL = VALID_CELLS_CTE + """
 , rw AS (SELECT matrix_id, i0, list(v ORDER BY i1) AS row FROM vc GROUP BY matrix_id, i0)
 SELECT matrix_id, list(row ORDER BY i0) AS rows FROM rw GROUP BY matrix_id
 """
+
+
+def matrix_function_table(spark: SparkSession, base: str) -> DataFrame:
+    """exp, sqrt, sin, cos and log of every cell of every complete matrix, as
+    rows ``(matrix_id, i0, i1, x, name, y)`` -- one projection turned into
+    rows with ``unpivot``."""
+    c = load_valid(spark, base).withColumn("v", F.col("v").cast("double"))
+    x = F.col("v")
+    fns = {"exp": F.exp(x), "sqrt": guarded_sqrt(x), "sin": F.sin(x), "cos": F.cos(x), "log": guarded_log(x)}
+    return arrays.function_table(c, 2, fns)
+
+
+MATRIX_FUNCTION_TABLE_SQL = VALID_CELLS_CTE + """
+, x AS (SELECT matrix_id, i0, i1, CAST(v AS DOUBLE) AS x FROM vc)
+SELECT matrix_id, i0, i1, x, name, y FROM (
+  SELECT matrix_id, i0, i1, x, 'exp' AS name, exp(x) AS y FROM x
+  UNION ALL SELECT matrix_id, i0, i1, x, 'sqrt', CASE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE sqrt(x) END FROM x
+  UNION ALL SELECT matrix_id, i0, i1, x, 'sin', sin(x) FROM x
+  UNION ALL SELECT matrix_id, i0, i1, x, 'cos', cos(x) FROM x
+  UNION ALL SELECT matrix_id, i0, i1, x, 'log', CASE WHEN x = 0 THEN '-Infinity'::DOUBLE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE ln(x) END FROM x
+)
+"""
+
+MATRIX_TAKE_OUT_OF_RANGE_SQL = VALID_CELLS_CTE + """
+SELECT matrix_id, n_rows, n_cols FROM r WHERE valid AND n_rows < 2
+"""

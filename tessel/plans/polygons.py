@@ -177,6 +177,12 @@ def polygon_stack_report(spark: SparkSession, base: str) -> DataFrame:
         F.size("vertex_counts") > 1)
 
 
+POLYGON_STACK_REPORT_SQL = CURRENT_FRAMES_CTE + """
+SELECT shape_id, list_sort(list_distinct(list(CAST(len(vertices) AS BIGINT)))) AS vertex_counts
+FROM ok GROUP BY shape_id HAVING min(len(vertices)) <> max(len(vertices))
+"""
+
+
 def polygon_stack(spark: SparkSession, base: str) -> DataFrame:
     st = _stacking(spark, base)
     pts = st.select("shape_id", "f", "frame", F.posexplode("vertices").alias("i1", "p"))

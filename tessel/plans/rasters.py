@@ -90,7 +90,7 @@ def raster_to_image(spark: SparkSession, base: str) -> DataFrame:
     """0/1 rows to 8-bit intensities 0 and 255 (held as smallint)."""
     return valid_rows(spark, base).select(
         "image_id", "row_idx",
-        F.transform("pixels", lambda p: (p * 255).cast("smallint")).alias("pixels"))
+        F.transform("pixels", lambda p: (p * 255).try_cast("smallint")).alias("pixels"))
 
 
 RASTER_TO_IMAGE_SQL = RASTER_ROWS_CTE + """

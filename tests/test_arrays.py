@@ -187,3 +187,61 @@ def test_indexing(spark):
 def test_to_nested_round_trip(spark):
     t = tensor(spark, GRID, 2)
     assert arrays.to_nested(t, "k").first()["rows"] == GRID
+
+
+def test_creation(spark):
+    from tessel.operators import create
+    x = create.arange(spark, 0.0, 10.0, 0.5)
+    assert x.count() == 20 and dense(x, 1)[:3] == [0.0, 0.5, 1.0]
+    z = create.zeros(spark, (3, 4))
+    assert z.count() == 12 and z.agg(F.sum("v")).first()[0] == 0.0
+    assert create.ones(spark, (2, 3, 4)).agg(F.sum("v")).first()[0] == 24.0
+    u = create.uniform(spark, -1.0, 1.0, (100, 100), seed=3)
+    r = u.agg(F.min("v"), F.max("v")).first()
+    assert -1.0 <= r[0] and r[1] < 1.0
+    assert create.rand(spark, (50,), 1).exceptAll(create.rand(spark, (50,), 1).repartition(3)).count() == 0
+
+
+def test_subscript_equals_chained_indexing(spark):
+    frames = tensor(spark, [[[float(f * 10 + v), float(-v)] for v in range(4)] for f in range(5)], 3, vtype="double")
+    a = arrays.subscript(frames, 3, [0, slice(0, 2)])
+    b = arrays.slice_axis(arrays.index_axis(frames, 3, 0, 0), 2, 0, 0, 2)
+    assert dense(a, 2) == dense(b, 2) == [[0.0, 0.0], [1.0, -1.0]]
+    c = arrays.subscript(frames, 3, [slice(None), slice(0, 1), 1])
+    assert c.select("n0", "n1").distinct().collect() == [(5, 1)]
+
+
+def test_set_slice_closes_ring(spark):
+    ring = tensor(spark, [[0, 0], [1, 2], [2, 0], [3, 3]], 2)
+    first = arrays.index_axis(ring, 2, 0, 0)
+    closed = arrays.set_slice(ring, 2, 0, -1, first)
+    assert dense(closed, 2) == [[0, 0], [1, 2], [2, 0], [0, 0]]
+
+
+def test_stack_promotes_and_checks(spark):
+    q = tensor(spark, [[1, 2], [3, 4]], 2)
+    e = tensor(spark, [[0.5, 1.5], [2.5, 3.5]], 2, vtype="double")
+    s = arrays.stack([q, e], 2)
+    assert s.schema["v"].dataType.simpleString() == "double"
+    assert s.count() == 8 and s.where("i0 = 1 and i1 = 1 and i2 = 0").first()["v"] == 2.5
+    bad = arrays.stack([q, tensor(spark, [[1, 2, 3]], 2)], 2)
+    with pytest.raises(Exception, match="different shapes"):
+        bad.collect()
+
+
+def test_function_table(spark):
+    from tessel.operators import create
+    x = create.arange(spark, 0.0, 10.0, 0.5)
+    t = arrays.function_table(x, 1, {"exp": F.exp("v"), "sqrt": guarded_sqrt(F.col("v")), "sin": F.sin("v"),
+                                     "cos": F.cos("v"), "log": guarded_log(F.col("v"))})
+    at0 = {r["name"]: r["y"] for r in t.where("i0 = 0").collect()}
+    assert at0 == {"exp": 1.0, "sqrt": 0.0, "sin": 0.0, "cos": 1.0, "log": -math.inf}
+    assert t.count() == 100
+
+
+def test_nan_semantics(spark):
+    from tessel.functions.numeric import compare, nan_max, nan_min
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "x double")
+    assert [r[0] for r in df.select(compare(F.col("x"), ">", 0.1)).collect()] == [True, False, True]
+    r = df.agg(nan_min(F.col("x")), nan_max(F.col("x"))).first()
+    assert math.isnan(r[0]) and math.isnan(r[1])
