@@ -39,8 +39,14 @@ SEGMENT_SECONDS = 86_400
 
 
 def distinct_events(spark: SparkSession, base: str) -> DataFrame:
-    """One row per event_id (copies are whole-row repeats, so any serves)."""
-    return read_table(spark, base, "coffee_orders").dropDuplicates(["event_id"])
+    """One row per event_id.
+
+    Rows sharing an event_id are whole-row copies, so removing repeated rows
+    is the same as keeping one row per id; ``distinct`` runs as a hash
+    aggregate with map-side combining, where keeping one row per id with
+    ``dropDuplicates`` would need a sort-based aggregate for the text columns.
+    """
+    return read_table(spark, base, "coffee_orders").distinct()
 
 
 def is_accepted(requested: Column) -> Column:

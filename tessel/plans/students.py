@@ -117,7 +117,8 @@ FROM course_adds GROUP BY course_id
 # ------------------------------------------------------------ study hours
 
 def distinct_reports(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "study_log").dropDuplicates(["log_id"])
+    """One row per log_id (rows sharing a log_id are whole-row copies)."""
+    return read_table(spark, base, "study_log").distinct()
 
 
 def counted(df: DataFrame) -> DataFrame:
