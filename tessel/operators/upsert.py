@@ -5,20 +5,21 @@ kept current by merging batches of new records.  Merging must be idempotent:
 a batch merged twice, or a record delivered twice, changes nothing.  Layout
 under ``root``:
 
-* ``state/version=N/``   the full summary after merge N
-* ``ledger/version=N/``  ids of the records first applied by merge N, with
-  the record's bucket column (a date) so that the anti-join against the
+* ``state/version=N/attempt=A/``   the full summary after merge N
+* ``ledger/version=N/attempt=A/``  ids of the records first applied by that
+  merge, with a bucket column (a date) so that the anti-join against the
   ledger reads only the buckets a batch can collide with
 
-A merge reads the latest complete version, drops records already in the
-ledger, summarises the rest per key, combines that with the previous summary
-and writes version N+1: first its ledger part, then its state.  A version
-counts as committed once its state folder exists, so a merge interrupted by a
-failure leaves no partial version behind and is simply retried.
+A merge writes its ledger part first, then its state; a merge attempt counts
+as committed once its state folder exists, and ledger rows count only for
+committed attempts.  An interrupted merge therefore leaves nothing that
+readers see, and a retry simply writes a new attempt.  Nothing is ever
+overwritten or removed; old versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +27,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the latest committed version, or None for a new table."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(f"{root}/state").agg(F.max("version").alias("v")).first()
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
 
 
-def read_state(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The summary at ``version`` (default: latest), or None when empty."""
-    v = latest_version(spark, root) if version is None else version
+def committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """Committed merges: one ``(version, attempt)`` row per version."""
+    st = _read(spark, f"{root}/state")
+    if st is None:
+        return None
+    return st.select("version", "attempt").distinct().groupBy("version").agg(F.min("attempt").alias("attempt"))
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """``(version, attempt)`` of the latest committed merge, or None."""
+    c = committed(spark, root)
+    if c is None:
+        return None
+    row = c.orderBy(F.col("version").desc()).first()
+    return None if row is None else (int(row["version"]), row["attempt"])
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The summary after the latest committed merge, or None when empty."""
+    v = latest_version(spark, root)
     if v is None:
         return None
-    return spark.read.parquet(f"{root}/state").where(F.col("version") == v).drop("version")
+    st = spark.read.parquet(f"{root}/state")
+    return st.where((F.col("version") == v[0]) & (F.col("attempt") == v[1])).drop("version", "attempt")
 
 
 def merge_batch(
@@ -59,19 +76,22 @@ def merge_batch(
     the ledger for pruning; ``summarize`` turns new records into one row per
     key; ``combine`` merges the previous summary (None at first) with it.
     """
-    v = latest_version(spark, root)
+    cur = latest_version(spark, root)
     new = batch.withColumn("_bucket", bucket).dropDuplicates([id_col])
-    if v is not None:
-        bounds = new.agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi")).first()
-        try:
-            ledger = spark.read.parquet(f"{root}/ledger").where(F.col("version") <= v)
-        except AnalysisException:
-            ledger = None
-        if ledger is not None and bounds["lo"] is not None:
-            seen = ledger.where(F.col("_bucket").between(bounds["lo"], bounds["hi"])).select(id_col)
+    if cur is not None:
+        ledger = _read(spark, f"{root}/ledger")
+        if ledger is not None:
+            ok = committed(spark, root)
+            seen = (
+                ledger.join(ok, ["version", "attempt"], "left_semi")
+                .join(new.select("_bucket").distinct(), "_bucket", "left_semi")
+                .select(id_col)
+            )
             new = new.join(seen, id_col, "left_anti")
-    nxt = 0 if v is None else v + 1
-    new.select(id_col, "_bucket").write.mode("overwrite").parquet(f"{root}/ledger/version={nxt}")
-    merged = combine(read_state(spark, root, v), summarize(new.drop("_bucket")))
-    merged.write.mode("overwrite").parquet(f"{root}/state/version={nxt}")
+    nxt = 0 if cur is None else cur[0] + 1
+    attempt = "a" + uuid.uuid4().hex
+    new.select(id_col, "_bucket").write.parquet(f"{root}/ledger/version={nxt}/attempt={attempt}")
+    previous = read_state(spark, root) if cur is not None else None
+    merged = combine(previous, summarize(new.drop("_bucket")))
+    merged.write.parquet(f"{root}/state/version={nxt}/attempt={attempt}")
     return nxt

@@ -50,13 +50,12 @@ def write_with_quarantine(
 ) -> None:
     """Write passing rows to ``path`` and failing rows to ``quarantine_path``.
 
-    Both writes overwrite, so rerunning over the same input leaves both tables
-    unchanged.  ``df`` is read twice; cache or checkpoint it upstream when its
-    lineage is expensive.
+    Both paths must be new: nothing existing is replaced.  ``df`` is read
+    twice; cache or checkpoint it upstream when its lineage is expensive.
     """
     good, bad = split(df, ok)
-    w = good.write.mode("overwrite")
+    w = good.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.parquet(quarantine_path)

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tessel.operators import upsert
 from tessel.operators.scan import last_effect, time_segment
 from tessel.operators.validation import apply_mode, split
+from tessel.session import job_dir
 from tessel.sources import read_table
 
 # Drinks a machine accepts, matched exactly (case, spaces and Unicode form count).
@@ -77,17 +79,46 @@ def rejection_message(requested: Column) -> Column:
 
 # ------------------------------------------------------------------ ingest
 
-def coffee_orders_ingest(spark: SparkSession, base: str) -> DataFrame:
+def clean_events(spark: SparkSession, base: str) -> DataFrame:
     """Distinct events with their UTC calendar date."""
     return distinct_events(spark, base).withColumn("event_date", F.to_date("event_time"))
 
 
-def write_events(df: DataFrame, path: str) -> None:
-    """Write the clean events partitioned by ``event_date``.  Partitions are
-    overwritten dynamically, so rerunning over the same input leaves the table
-    unchanged and other dates untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+def write_events(df: DataFrame, path: str) -> int:
+    """Append clean events to the table at ``path``, partitioned by
+    ``event_date``, skipping events the table already holds.
+
+    The check is an anti-join on event_id against the existing table, read
+    only for the dates present in ``df`` (a semi-join on the partition column,
+    so the scan is pruned to those partitions).  Rerunning over the same input
+    appends nothing, so the table is unchanged; nothing is ever overwritten.
+    Returns the number of events appended.
+    """
+    spark = df.sparkSession
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        seen = existing.join(df.select("event_date").distinct(), "event_date", "left_semi").select("event_id")
+        df = df.join(seen, "event_id", "left_anti")
+    df = df.persist()
+    try:
+        n = df.count()
+        if n:
+            df.write.mode("append").partitionBy("event_date").parquet(path)
+    finally:
+        df.unpersist()
+    return n
+
+
+def coffee_orders_ingest(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Ingest the order events into the date-partitioned table at ``path``
+    (default: a new folder under the shared folder) and return the table."""
+    path = path or job_dir(spark, "coffee_events")
+    write_events(clean_events(spark, base), path)
+    return spark.read.parquet(path).select(
+        "event_id", "machine_id", "event_time", "action", "requested", "firmware", "ingested_at", "event_date")
 
 
 COFFEE_ORDERS_INGEST_SQL = """
@@ -116,8 +147,8 @@ def write_validated_orders(df: DataFrame, path: str, quarantine_path: str) -> No
     """Accepted requests to ``path``; rejected ones, with their message, to
     ``quarantine_path``."""
     good, bad = split(df, "accepted")
-    good.write.mode("overwrite").parquet(path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(path)
+    bad.write.parquet(quarantine_path)
 
 
 COFFEE_ORDER_VALIDATION_SQL = """

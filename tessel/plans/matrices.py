@@ -22,6 +22,7 @@ from tessel.functions.numeric import (
 from tessel.operators import arrays, linalg
 from tessel.operators.cells import dedupe_cells, shape_report, valid_cells
 from tessel.operators.validation import apply_mode, write_with_quarantine
+from tessel.session import job_dir
 from tessel.sources import read_table
 
 KEY = "matrix_id"
@@ -56,7 +57,7 @@ WITH d AS (
 
 # ---------------------------------------------------------------- reports
 
-def matrix_validate(spark: SparkSession, base: str) -> DataFrame:
+def matrix_report(spark: SparkSession, base: str) -> DataFrame:
     """Per stored matrix: shape, distinct cells, repeats and completeness."""
     return load_report(spark, base).select(
         KEY, F.col("n0").alias("n_rows"), F.col("n1").alias("n_cols"), "n_cells",
@@ -72,8 +73,17 @@ SELECT matrix_id, n_rows, n_cols, n_cells, CAST(n_repeats AS BIGINT) AS n_repeat
 def write_clean_matrices(spark: SparkSession, base: str, path: str, quarantine_path: str) -> None:
     """Write complete matrices, repeats removed, as a cell table at ``path``,
     and the shape reports of incomplete matrices to ``quarantine_path``."""
-    load_valid(spark, base).select(KEY, "i0", "i1", "v").write.mode("overwrite").parquet(path)
-    matrix_validate(spark, base).where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    load_valid(spark, base).select(KEY, "i0", "i1", "v").write.parquet(path)
+    matrix_report(spark, base).where(~F.col("valid")).write.parquet(quarantine_path)
+
+
+def matrix_validate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write complete matrices as a clean cell table and the reports of
+    incomplete ones to a quarantine, under ``out`` (default: a new folder
+    under the shared folder); return the report of every matrix."""
+    out = out or job_dir(spark, "matrix_validate")
+    write_clean_matrices(spark, base, f"{out}/cells", f"{out}/quarantine")
+    return matrix_report(spark, base)
 
 
 def matrix_describe(spark: SparkSession, base: str) -> DataFrame:
@@ -450,13 +460,22 @@ SELECT matrix_id, i0, i1, CASE WHEN i0 = 0 AND i1 = 0 THEN 999 ELSE v END AS v F
 """
 
 
-def matrix_to_nested(spark: SparkSession, base: str) -> DataFrame:
+def nested_matrices(spark: SparkSession, base: str) -> DataFrame:
+    """Each complete matrix as a list of its rows."""
     return arrays.to_nested(load_valid(spark, base), KEY)
 
 
 def write_nested(df: DataFrame, path: str) -> None:
-    """Write nested rows as a folder of Parquet files (overwriting)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write nested rows as a new folder of Parquet files."""
+    df.write.parquet(path)
+
+
+def matrix_to_nested(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write each complete matrix as nested rows to ``out`` (default: a new
+    folder under the shared folder) and return what was written."""
+    out = out or job_dir(spark, "matrix_to_nested")
+    write_nested(nested_matrices(spark, base), out)
+    return spark.read.parquet(out)
 
 
 MATRIX_TO_NESTED_SQL = VALID_CELLS_CTE + """

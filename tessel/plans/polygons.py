@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.numeric import round_half_even, uniform_between
 from tessel.operators.scan import block_segment, dense_number
+from tessel.session import job_dir
 from tessel.sources import read_table
 
 KEYS = ["shape_id", "frame"]
@@ -91,7 +92,7 @@ FROM st
 """
 
 
-def polygon_ingest(spark: SparkSession, base: str) -> DataFrame:
+def polygon_cells(spark: SparkSession, base: str) -> DataFrame:
     """Valid frames as cells: one row per frame, vertex and axis."""
     fr = valid_frames(spark, base)
     pts = fr.select(*KEYS, F.posexplode("vertices").alias("vertex", "p"))
@@ -101,10 +102,18 @@ def polygon_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def write_polygon_cells(spark: SparkSession, base: str, path: str, quarantine_path: str) -> None:
     """Write valid frames as a cell table and invalid frames, with the reason,
-    to a quarantine table (both overwritten, so reruns are stable)."""
-    polygon_ingest(spark, base).write.mode("overwrite").parquet(path)
+    to a quarantine table (both paths must be new)."""
+    polygon_cells(spark, base).write.parquet(path)
     (with_status(current_frames(spark, base)).where(F.col("status") != "ok")
-     .withColumnRenamed("status", "reason").write.mode("overwrite").parquet(quarantine_path))
+     .withColumnRenamed("status", "reason").write.parquet(quarantine_path))
+
+
+def polygon_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the cell table and the quarantine of invalid frames under
+    ``out`` (default: a new folder under the shared folder); return the cells."""
+    out = out or job_dir(spark, "polygon_ingest")
+    write_polygon_cells(spark, base, f"{out}/cells", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/cells")
 
 
 POLYGON_INGEST_SQL = CURRENT_FRAMES_CTE + """

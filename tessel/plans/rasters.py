@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessel.session import job_dir
 from tessel.sources import read_table
 
 
@@ -67,7 +68,7 @@ def valid_rows(spark: SparkSession, base: str) -> DataFrame:
     return rows.join(ok, "image_id", "left_semi")
 
 
-def raster_ingest(spark: SparkSession, base: str) -> DataFrame:
+def raster_cells(spark: SparkSession, base: str) -> DataFrame:
     """Valid images as a two-axis cell table."""
     return valid_rows(spark, base).select(
         "image_id", F.col("row_idx").alias("i0"), F.posexplode("pixels").alias("i1", "v")
@@ -76,9 +77,17 @@ def raster_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def write_raster_cells(spark: SparkSession, base: str, path: str, quarantine_path: str) -> None:
     """Write valid images as cells and the reports of invalid ones to a
-    quarantine table (both overwritten, so reruns are stable)."""
-    raster_ingest(spark, base).write.mode("overwrite").parquet(path)
-    raster_validate(spark, base).where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    quarantine table (both paths must be new)."""
+    raster_cells(spark, base).write.parquet(path)
+    raster_validate(spark, base).where(~F.col("valid")).write.parquet(quarantine_path)
+
+
+def raster_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the cell table and the quarantine of invalid images under
+    ``out`` (default: a new folder under the shared folder); return the cells."""
+    out = out or job_dir(spark, "raster_ingest")
+    write_raster_cells(spark, base, f"{out}/cells", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/cells")
 
 
 RASTER_INGEST_SQL = RASTER_ROWS_CTE + """

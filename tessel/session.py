@@ -15,7 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -44,13 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A folder for one job's outputs under the shared folder.
-
-    With ``run_id`` the folder is stable, so reruns overwrite the same
-    output; without it a fresh folder is made for this run.
-    """
-    return f"{shared_dir(spark)}/tessel/{job}/{run_id or uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job under the shared folder."""
+    return f"{shared_dir(spark)}/tessel/{job}/run-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
