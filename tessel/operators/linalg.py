@@ -155,3 +155,28 @@ def concatenate_pairs(pairs: DataFrame, reports: DataFrame, cells: DataFrame,
             )
         )
     return sides[0].unionByName(sides[1])
+
+
+def packed_gram(df: DataFrame, col: str, dim: int) -> DataFrame:
+    """``X^T X`` for a table whose rows are vectors of length ``dim`` in the
+    array column ``col``: one row per ``(a, b)``.
+
+    Each task multiplies its own Arrow batches with NumPy (one BLAS call per
+    batch) into a single ``dim x dim`` partial sum, so a task emits ``dim**2``
+    rows however many vectors it read; a final aggregate adds the partials.
+    Rows must already be complete vectors of length ``dim``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def partial(batches):
+        g = np.zeros((dim, dim))
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf[col].to_numpy()).astype(np.float64, copy=False)
+                g += x.T @ x
+        a, b = np.meshgrid(np.arange(dim), np.arange(dim), indexing="ij")
+        yield pd.DataFrame({"a": a.ravel(), "b": b.ravel(), "v": g.ravel()})
+
+    parts = df.select(col).mapInPandas(partial, "a bigint, b bigint, v double")
+    return parts.groupBy("a", "b").agg(F.sum("v").alias("v"))

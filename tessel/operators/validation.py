@@ -59,3 +59,30 @@ def write_with_quarantine(
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     bad.write.parquet(quarantine_path)
+
+
+def in_domain(col: Column, allowed) -> Column:
+    """True exactly when ``col`` equals one of ``allowed`` (case, spaces and
+    Unicode form count); NULL is outside the domain."""
+    return F.coalesce(col.isin(*allowed), F.lit(False))
+
+
+def check_domain(df: DataFrame, col: str, allowed, mode: str = "flag", out: str = "accepted",
+                 message_prefix: str = "value not allowed: ") -> DataFrame:
+    """Add ``out`` (allow-list membership) and ``message`` (NULL when
+    accepted, else the prefix and the value, 'None' for NULL), then apply
+    ``mode``."""
+    ok = in_domain(F.col(col), allowed)
+    msg = F.when(~ok, F.concat(F.lit(message_prefix), F.coalesce(F.col(col).cast("string"), F.lit("None"))))
+    return apply_mode(df.withColumn(out, ok).withColumn("message", msg), out, mode, F.col("message"))
+
+
+def check_non_negative(df: DataFrame, col: str, mode: str = "flag", message: str = "negative value") -> DataFrame:
+    """Add ``accepted`` (value at least 0; zero passes, NULL fails),
+    ``reason`` ('negative', 'null' or NULL) and ``message`` (``message`` for
+    negative values), then apply ``mode``."""
+    c = F.col(col)
+    out = df.withColumn("accepted", F.coalesce(c >= 0, F.lit(False))).withColumn(
+        "reason", F.when(c.isNull(), F.lit("null")).when(c < 0, F.lit("negative"))).withColumn(
+        "message", F.when(c < 0, F.lit(message)))
+    return apply_mode(out, "accepted", mode, F.coalesce(F.col("message"), F.concat(F.lit(col), F.lit(" is missing"))))

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tessel.operators import upsert
 from tessel.operators.scan import last_effect, time_segment
-from tessel.operators.validation import apply_mode, split
+from tessel.operators.validation import check_domain, in_domain, split
 from tessel.session import job_dir
 from tessel.sources import read_table
 
@@ -53,7 +53,7 @@ def distinct_events(spark: SparkSession, base: str) -> DataFrame:
 
 def is_accepted(requested: Column) -> Column:
     """True exactly when the request is an allowed drink; NULL is rejected."""
-    return F.coalesce(requested.isin(*ALLOWED_DRINKS), F.lit(False))
+    return in_domain(requested, ALLOWED_DRINKS)
 
 
 def accepted_flag(action: Column, requested: Column) -> Column:
@@ -72,11 +72,6 @@ def status_text(state: Column) -> Column:
         F.lit(IDLE_TEXT))
 
 
-def rejection_message(requested: Column) -> Column:
-    return F.when(~is_accepted(requested), F.concat(
-        F.lit(REJECTED_PREFIX), F.coalesce(requested, F.lit("None"))))
-
-
 # ------------------------------------------------------------------ ingest
 
 def clean_events(spark: SparkSession, base: str) -> DataFrame:
@@ -136,11 +131,8 @@ def coffee_order_validation(spark: SparkSession, base: str, mode: str = "flag")
     ``mode`` is 'flag' (every set event), 'drop' (accepted only) or 'raise'
     (fail on the first rejected request).
     """
-    ev = distinct_events(spark, base).where(F.col("action") == "set")
-    out = ev.select("event_id", "machine_id", "requested",
-                    is_accepted(F.col("requested")).alias("accepted"),
-                    rejection_message(F.col("requested")).alias("message"))
-    return apply_mode(out, "accepted", mode, F.col("message"))
+    ev = distinct_events(spark, base).where(F.col("action") == "set").select("event_id", "machine_id", "requested")
+    return check_domain(ev, "requested", ALLOWED_DRINKS, mode, "accepted", REJECTED_PREFIX)
 
 
 def write_validated_orders(df: DataFrame, path: str, quarantine_path: str) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessel.operators.linalg import packed_gram
 from tessel.operators.scan import block_segment, dense_number
 from tessel.sources import read_table
 
@@ -94,15 +95,21 @@ SELECT vec_id, j, v * (j + 1) + CAST(label AS DOUBLE) AS v FROM e
 """
 
 
-def embedding_gram(spark: SparkSession, base: str) -> DataFrame:
+def embedding_gram(spark: SparkSession, base: str, method: str = "blas") -> DataFrame:
     """``E^T E`` (64 x 64).
 
-    Each row contributes the outer product of its vector with itself.  The
-    products are generated per row and summed by a partial aggregate on each
-    task, so each task ships at most 4,096 partial sums; the final aggregate
-    adds them.  No join is needed.
+    ``method="blas"`` (default): every task multiplies its vectors with NumPy
+    into one 64 x 64 partial sum (:func:`tessel.operators.linalg.packed_gram`),
+    so each task ships 4,096 rows and the work is one matrix product per
+    Arrow batch.  ``method="explode"`` stays in the JVM: it generates the
+    4,096 products of every row and sums them with a partial aggregate per
+    task -- the same shuffle, but 4,096 generated rows per vector.
     """
     m = load_matrix(spark, base)
+    if method == "blas":
+        return packed_gram(m, "e", DIM)
+    if method != "explode":
+        raise ValueError(f"method must be 'blas' or 'explode', got {method!r}")
     a = m.select("e", F.posexplode("e").alias("a", "va"))
     ab = a.select("a", "va", F.posexplode("e").alias("b", "vb"))
     return ab.groupBy(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b")).agg(

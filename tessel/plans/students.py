@@ -11,7 +11,7 @@ from tessel.functions.records import first_token, python_str
 from tessel.operators import upsert
 from tessel.operators.lookup import lookup_ignore_case, match_records, typed_plus as typed_plus_op
 from tessel.operators.scan import running_sum, time_segment
-from tessel.operators.validation import apply_mode
+from tessel.operators.validation import apply_mode, check_non_negative
 from tessel.sources import read_table
 
 # Message for a rejected negative value.
@@ -127,15 +127,8 @@ def counted(df: DataFrame) -> DataFrame:
 
 
 def study_hours_validation(spark: SparkSession, base: str, mode: str = "flag") -> DataFrame:
-    r = distinct_reports(spark, base)
-    h = F.col("hours")
-    out = r.select(
-        "log_id", "student_id", "hours",
-        F.coalesce(h >= 0, F.lit(False)).alias("accepted"),
-        F.when(h.isNull(), F.lit("null")).when(h < 0, F.lit("negative")).alias("reason"),
-        F.when(h < 0, F.lit(NEGATIVE_MESSAGE)).alias("message"),
-    )
-    return apply_mode(out, "accepted", mode, F.coalesce(F.col("message"), F.lit("hours missing")))
+    r = distinct_reports(spark, base).select("log_id", "student_id", "hours")
+    return check_non_negative(r, "hours", mode, NEGATIVE_MESSAGE)
 
 
 STUDY_HOURS_VALIDATION_SQL = """

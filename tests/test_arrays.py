@@ -245,3 +245,11 @@ def test_nan_semantics(spark):
     assert [r[0] for r in df.select(compare(F.col("x"), ">", 0.1)).collect()] == [True, False, True]
     r = df.agg(nan_min(F.col("x")), nan_max(F.col("x"))).first()
     assert math.isnan(r[0]) and math.isnan(r[1])
+
+
+def test_gram_methods_agree(spark, sf001):
+    from tessel.plans import embeddings
+    a = {(r["a"], r["b"]): r["v"] for r in embeddings.embedding_gram(spark, sf001, "blas").collect()}
+    b = {(r["a"], r["b"]): r["v"] for r in embeddings.embedding_gram(spark, sf001, "explode").collect()}
+    assert set(a) == set(b) and len(a) == 4096
+    assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-9) for k in a)
