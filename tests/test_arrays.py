@@ -253,3 +253,10 @@ def test_gram_methods_agree(spark, sf001):
     b = {(r["a"], r["b"]): r["v"] for r in embeddings.embedding_gram(spark, sf001, "explode").collect()}
     assert set(a) == set(b) and len(a) == 4096
     assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-9) for k in a)
+
+
+def test_stretch_driven_by_larger_operand(spark):
+    st, cells = _pairs(spark, [[10]], [[1, 2], [3, 4]], "sub")
+    assert dense(linalg.elementwise_pairs(st, cells), 2) == [[9, 8], [7, 6]]
+    st, cells = _pairs(spark, [[1], [2]], [[10, 20, 30]], "sub")
+    assert dense(linalg.elementwise_pairs(st, cells), 2) == [[-9, -19, -29], [-8, -18, -28]]
