@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessel.functions.numeric import uniform01
 from tessel.functions.records import first_token, python_str
 from tessel.operators import upsert
+from tessel.plans.coffee import utc_date
 from tessel.operators.lookup import lookup_ignore_case, match_records, typed_plus as typed_plus_op
 from tessel.operators.scan import running_sum, time_segment
 from tessel.operators.validation import apply_mode, check_non_negative
@@ -197,7 +198,7 @@ def _combine_hours(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def merge_study_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     """Merge a batch of study reports into the per-student totals at
     ``root``; reports already applied (by log_id) are skipped."""
-    return upsert.merge_batch(spark, root, batch, "log_id", F.to_date("logged_at"),
+    return upsert.merge_batch(spark, root, batch, "log_id", utc_date(F.col("logged_at")),
                               _summarize_hours, _combine_hours)
 
 

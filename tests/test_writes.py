@@ -19,7 +19,7 @@ def test_ingest_rerun_leaves_table_unchanged(spark, sf001, scratch):
     assert sorted(os.listdir(path)) == before
     table = spark.read.parquet(path)
     assert table.count() == events.count() == table.select("event_id").distinct().count()
-    assert table.where(F.to_date("event_time") != F.col("event_date")).count() == 0
+    assert table.where(coffee.utc_date(F.col("event_time")) != F.col("event_date")).count() == 0
 
 
 def test_quarantines(spark, odd, scratch):
