@@ -120,3 +120,20 @@ EMBEDDING_GRAM_SQL = E_CELLS_CTE + """
 SELECT x.j AS a, y.j AS b, sum(x.v * y.v) AS v
 FROM e x JOIN e y ON x.vec_id = y.vec_id GROUP BY x.j, y.j
 """
+
+
+def embedding_center(spark: SparkSession, base: str) -> DataFrame:
+    """``E - mean(E, axis=0)``: every component minus its dimension's mean.
+
+    The mean row is an axis reduction (partial aggregates, 64 rows out); it
+    is stretched back over all rows by a join on ``j``.  Its size is fixed by
+    the vector length, not by the data, so it is broadcast.
+    """
+    cells = load_cells(spark, base)
+    means = cells.groupBy("j").agg(F.avg("v").alias("_mean"))
+    return cells.join(F.broadcast(means), "j").select("vec_id", "j", (F.col("v") - F.col("_mean")).alias("v"))
+
+
+EMBEDDING_CENTER_SQL = E_CELLS_CTE + """
+SELECT vec_id, j, v - avg(v) OVER (PARTITION BY j) AS v FROM e
+"""

@@ -508,3 +508,34 @@ SELECT matrix_id, i0, i1, x, name, y FROM (
 MATRIX_TAKE_OUT_OF_RANGE_SQL = VALID_CELLS_CTE + """
 SELECT matrix_id, n_rows, n_cols FROM r WHERE valid AND n_rows < 2
 """
+
+
+def matrix_stack_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Stack the two complete matrices of every pair whose shapes are equal on
+    a new leading axis: position 0 is the left matrix, 1 the right one.
+    Pairs whose shapes differ are listed by :func:`matrix_pair_check`."""
+    rep = load_report(spark, base).where("valid").select(KEY, "n0", "n1")
+    pairs = (
+        read_table(spark, base, "matrix_pairs").select("pair_id", "left_id", "right_id")
+        .join(rep.select(F.col(KEY).alias("left_id"), F.col("n0").alias("a"), F.col("n1").alias("b")), "left_id")
+        .join(rep.select(F.col(KEY).alias("right_id"), F.col("n0").alias("c"), F.col("n1").alias("d")), "right_id")
+        .where((F.col("a") == F.col("c")) & (F.col("b") == F.col("d")))
+    )
+    cells = load_valid(spark, base)
+    sides = [
+        pairs.select("pair_id", F.col(side).alias(KEY)).join(cells, KEY).drop(KEY)
+        for side in ("left_id", "right_id")
+    ]
+    return arrays.stack(sides, 2).select("pair_id", "i0", "i1", "i2", "v")
+
+
+MATRIX_STACK_PAIRS_SQL = VALID_CELLS_CTE + """
+, p AS (
+  SELECT p.pair_id, p.left_id, p.right_id FROM matrix_pairs p
+  JOIN r l ON l.matrix_id = p.left_id AND l.valid JOIN r rr ON rr.matrix_id = p.right_id AND rr.valid
+  WHERE l.n_rows = rr.n_rows AND l.n_cols = rr.n_cols
+)
+SELECT pair_id, CAST(0 AS BIGINT) AS i0, i0 AS i1, i1 AS i2, v FROM p JOIN vc ON vc.matrix_id = p.left_id
+UNION ALL
+SELECT pair_id, CAST(1 AS BIGINT), i0, i1, v FROM p JOIN vc ON vc.matrix_id = p.right_id
+"""

@@ -118,3 +118,18 @@ RASTER_COLUMN_PROFILE_SQL = RASTER_ROWS_CTE + """
 , c AS (SELECT image_id, unnest(range(len(pixels))) AS col, unnest(pixels) AS v FROM vr)
 SELECT image_id, col, CAST(sum(v) AS BIGINT) AS n_lit, max(v) AS max_v FROM c GROUP BY image_id, col
 """
+
+
+def raster_row_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Collapse the column axis of every valid raster: lit pixels and maximum
+    per row, computed inside each packed row with no shuffle of pixels."""
+    rows = valid_rows(spark, base)
+    return rows.select(
+        "image_id", "row_idx",
+        F.aggregate("pixels", F.lit(0).cast("bigint"), lambda acc, p: acc + p.cast("bigint")).alias("n_lit"),
+        F.array_max("pixels").alias("max_v"))
+
+
+RASTER_ROW_PROFILE_SQL = RASTER_ROWS_CTE + """
+SELECT image_id, row_idx, CAST(list_sum(pixels) AS BIGINT) AS n_lit, list_max(pixels) AS max_v FROM vr
+"""
