@@ -40,15 +40,19 @@ REJECTED_PREFIX = 'Error ❌: el tipo_cafe debe ser uno de: "expreso" "capuchino
 SEGMENT_SECONDS = 86_400
 
 
-def distinct_events(spark: SparkSession, base: str) -> DataFrame:
-    """One row per event_id.
-
-    Rows sharing an event_id are whole-row copies, so removing repeated rows
-    is the same as keeping one row per id; ``distinct`` runs as a hash
-    aggregate with map-side combining, where keeping one row per id with
-    ``dropDuplicates`` would need a sort-based aggregate for the text columns.
+def distinct_events(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """One row per event_id, with ``columns`` (default: all of them).
+
+    Rows sharing an event_id are whole-row copies, so any projection that
+    keeps event_id is also copy-equal: projecting first and then removing
+    repeated rows reads only the needed columns at the scan, and runs as a
+    hash aggregate with map-side combining (keeping one row per id with
+    ``dropDuplicates`` would need a sort-based aggregate for text columns).
     """
-    return read_table(spark, base, "coffee_orders").distinct()
+    df = read_table(spark, base, "coffee_orders")
+    if columns:
+        df = df.select("event_id", *[c for c in columns if c != "event_id"])
+    return df.distinct()
 
 
 def is_accepted(requested: Column) -> Column:
@@ -136,7 +140,8 @@ def coffee_order_validation(spark: SparkSession, base: str, mode: str = "flag")
     ``mode`` is 'flag' (every set event), 'drop' (accepted only) or 'raise'
     (fail on the first rejected request).
     """
-    ev = distinct_events(spark, base).where(F.col("action") == "set").select("event_id", "machine_id", "requested")
+    ev = distinct_events(spark, base, "machine_id", "action", "requested").where(F.col("action") == "set").select(
+        "event_id", "machine_id", "requested")
     return check_domain(ev, "requested", ALLOWED_DRINKS, mode, "accepted", REJECTED_PREFIX)
 
 
@@ -167,7 +172,7 @@ def coffee_state_history(spark: SparkSession, base: str, segment_seconds: int =
     :mod:`tessel.operators.scan`) replaces a per-machine window, so a machine
     sending a large share of all events is still spread over many tasks.
     """
-    ev = distinct_events(spark, base).select("event_id", "machine_id", "event_time", "action", "requested")
+    ev = distinct_events(spark, base, "machine_id", "event_time", "action", "requested")
     out = last_effect(ev, "machine_id", ["event_time", "event_id"],
                       effect(F.col("action"), F.col("requested")), "state",
                       time_segment("event_time", segment_seconds))
@@ -210,7 +215,7 @@ def machine_summary(events: DataFrame) -> DataFrame:
 
 
 def coffee_machine_status(spark: SparkSession, base: str) -> DataFrame:
-    s = machine_summary(distinct_events(spark, base))
+    s = machine_summary(distinct_events(spark, base, "machine_id", "event_time", "action", "requested"))
     return s.select("machine_id", "state", "n_events", "n_rejected", "last_event_time",
                     status_text(F.col("state")).alias("status"))
 

@@ -117,9 +117,13 @@ FROM course_adds GROUP BY course_id
 
 # ------------------------------------------------------------ study hours
 
-def distinct_reports(spark: SparkSession, base: str) -> DataFrame:
-    """One row per log_id (rows sharing a log_id are whole-row copies)."""
-    return read_table(spark, base, "study_log").distinct()
+def distinct_reports(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """One row per log_id with ``columns`` (default: all).  Rows sharing a
+    log_id are whole-row copies, so projecting first keeps the scan narrow."""
+    df = read_table(spark, base, "study_log")
+    if columns:
+        df = df.select("log_id", *[c for c in columns if c != "log_id"])
+    return df.distinct()
 
 
 def counted(df: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def counted(df: DataFrame) -> DataFrame:
 
 
 def study_hours_validation(spark: SparkSession, base: str, mode: str = "flag") -> DataFrame:
-    r = distinct_reports(spark, base).select("log_id", "student_id", "hours")
+    r = distinct_reports(spark, base, "student_id", "hours")
     return check_non_negative(r, "hours", mode, NEGATIVE_MESSAGE)
 
 
@@ -143,7 +147,7 @@ FROM (SELECT DISTINCT ON (log_id) * FROM study_log)
 def study_hours_running(spark: SparkSession, base: str, segment_seconds: int = 86_400 * 7) -> DataFrame:
     """Running total of each student's counted hours in report order, as a
     two-level scan over week segments (no per-student window)."""
-    r = counted(distinct_reports(spark, base)).select("log_id", "student_id", "logged_at", "hours")
+    r = counted(distinct_reports(spark, base, "student_id", "logged_at", "hours"))
     return running_sum(r, "student_id", ["logged_at", "log_id"], F.col("hours"), "total_hours",
                        time_segment("logged_at", segment_seconds)).select(
         "log_id", "student_id", "logged_at", "hours", "total_hours")
@@ -160,7 +164,7 @@ FROM (SELECT DISTINCT ON (log_id) * FROM study_log) WHERE hours >= 0
 def study_hours_report(spark: SparkSession, base: str) -> DataFrame:
     """One sentence per registered student with the total of counted hours."""
     s = read_table(spark, base, "students").select("student_id", "full_name")
-    totals = counted(distinct_reports(spark, base)).groupBy("student_id").agg(F.sum("hours").alias("_h"))
+    totals = counted(distinct_reports(spark, base, "student_id", "hours")).groupBy("student_id").agg(F.sum("hours").alias("_h"))
     j = s.join(totals, "student_id", "left")
     hours = F.coalesce(F.col("_h"), F.lit(0)).cast("bigint")
     return j.select("student_id", hours.alias("hours"),
