@@ -53,56 +53,53 @@ def pair_status(pairs: DataFrame, reports: DataFrame, key: str = "matrix_id") ->
     )
 
 
-def _spread(ok: DataFrame, cells: DataFrame, key: str, drive: str) -> DataFrame:
-    """Result cells generated from the operand ``drive`` ('l' or 'r'), each
-    joined to the other operand's cell at the same (unstretched) position."""
-    other = "r" if drive == "l" else "l"
-    ids = {"l": "left_id", "r": "right_id"}
-    rows_n = {"l": "a", "r": "c"}
-    cols_n = {"l": "b", "r": "d"}
-    dcells = cells.select(F.col(key).alias(ids[drive]), F.col("i0").alias("di"), F.col("i1").alias("dj"),
-                          F.col("v").alias(f"{drive}v"))
-    side = ok.join(dcells, ids[drive], "inner")
-    rows = F.when(
-        (F.col(rows_n[drive]) == 1) & (F.col("out_rows") > 1),
-        F.sequence(F.lit(0).cast("bigint"), F.col("out_rows") - 1),
-    ).otherwise(F.array(F.col("di")))
-    cols = F.when(
-        (F.col(cols_n[drive]) == 1) & (F.col("out_cols") > 1),
-        F.sequence(F.lit(0).cast("bigint"), F.col("out_cols") - 1),
-    ).otherwise(F.array(F.col("dj")))
-    zero = F.lit(0).cast("bigint")
-    spread = (
-        side.withColumn("i0", F.explode(rows))
-        .withColumn("i1", F.explode(cols))
-        .withColumn("oi", F.when(F.col(rows_n[other]) == 1, zero).otherwise(F.col("i0")))
-        .withColumn("oj", F.when(F.col(cols_n[other]) == 1, zero).otherwise(F.col("i1")))
-    )
-    ocells = cells.select(F.col(key).alias(ids[other]), F.col("i0").alias("oi"), F.col("i1").alias("oj"),
-                          F.col("v").alias(f"{other}v"))
-    return spread.join(ocells, [ids[other], "oi", "oj"], "inner").select("pair_id", "op", "i0", "i1", "lv", "rv")
-
-
 def elementwise_pairs(status: DataFrame, cells: DataFrame, key: str = "matrix_id") -> DataFrame:
     """``left op right`` cell by cell for every ok add/sub/mul pair, stretching
     length-1 axes.
 
     Result coordinates are generated from the operand with more cells (the
-    *driver*): a driver cell on a stretched axis emits every result position
-    along it.  Each result cell then reads the other operand at its own
-    coordinates, with 0 on axes of length 1, by an equi-join on
-    ``(matrix, i0, i1)``.  Driving from the larger operand keeps the
-    generated rows spread over its many cells -- a 1 x 1 operand never
-    fans out into a whole result in one task.
+    *driver*, chosen per pair): a driver cell on a stretched axis emits every
+    result position along it.  Each result cell then reads the other operand
+    at its own coordinates, with 0 on axes of length 1, by an equi-join on
+    ``(matrix, i0, i1)``.  Driving from the larger operand keeps generated
+    rows spread over its many cells, so a 1 x 1 operand never fans out into a
+    whole result in one task.  One join to the driver's cells, one generator
+    and one join to the other operand's cells, whichever side drives.
     """
     ok = status.where(
         (F.col("status") == "ok") & F.lower(F.col("op")).isin(*ELEMENTWISE_OPS)
     ).select("pair_id", "left_id", "right_id", F.lower("op").alias("op"), "a", "b", "c", "d",
              "out_rows", "out_cols")
-    left_drives = F.col("a") * F.col("b") >= F.col("c") * F.col("d")
-    joined = _spread(ok.where(left_drives), cells, key, "l").unionByName(
-        _spread(ok.where(~left_drives), cells, key, "r"))
-    lv, rv = F.col("lv"), F.col("rv")
+    ld = F.col("a") * F.col("b") >= F.col("c") * F.col("d")
+
+    def pick(left: str, right: str) -> F.Column:
+        return F.when(ld, F.col(left)).otherwise(F.col(right))
+
+    roles = ok.select(
+        "pair_id", "op", "out_rows", "out_cols", ld.alias("left_drives"),
+        pick("left_id", "right_id").alias("drive_id"), pick("right_id", "left_id").alias("other_id"),
+        pick("a", "c").alias("dr"), pick("b", "d").alias("dc"),
+        pick("c", "a").alias("orr"), pick("d", "b").alias("oc"),
+    )
+    dcells = cells.select(F.col(key).alias("drive_id"), F.col("i0").alias("di"), F.col("i1").alias("dj"),
+                          F.col("v").alias("dv"))
+    zero = F.lit(0).cast("bigint")
+    rows = F.when((F.col("dr") == 1) & (F.col("out_rows") > 1),
+                  F.sequence(zero, F.col("out_rows") - 1)).otherwise(F.array(F.col("di")))
+    cols = F.when((F.col("dc") == 1) & (F.col("out_cols") > 1),
+                  F.sequence(zero, F.col("out_cols") - 1)).otherwise(F.array(F.col("dj")))
+    spread = (
+        roles.join(dcells, "drive_id", "inner")
+        .withColumn("i0", F.explode(rows))
+        .withColumn("i1", F.explode(cols))
+        .withColumn("oi", F.when(F.col("orr") == 1, zero).otherwise(F.col("i0")))
+        .withColumn("oj", F.when(F.col("oc") == 1, zero).otherwise(F.col("i1")))
+    )
+    ocells = cells.select(F.col(key).alias("other_id"), F.col("i0").alias("oi"), F.col("i1").alias("oj"),
+                          F.col("v").alias("ov"))
+    joined = spread.join(ocells, ["other_id", "oi", "oj"], "inner")
+    lv = F.when(F.col("left_drives"), F.col("dv")).otherwise(F.col("ov"))
+    rv = F.when(F.col("left_drives"), F.col("ov")).otherwise(F.col("dv"))
     v = F.when(F.col("op") == "add", lv + rv).when(F.col("op") == "sub", lv - rv).otherwise(lv * rv)
     return joined.select("pair_id", "i0", "i1", v.alias("v"))
 
