@@ -46,6 +46,41 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+ASEG = "_aseg"
+
+
+def with_adaptive_segment(
+    df: DataFrame, keys: str | Sequence[str], position: Column, target_rows: int = 1_000_000
+) -> DataFrame:
+    """Add column ``_aseg``: a segment number sized to each key.
+
+    ``position`` is a numeric column that orders rows within a key (epoch
+    microseconds, a row-major offset, ...).  One aggregate per key gives its
+    row count and position range; the key's range is cut into
+    ``ceil(count / target_rows)`` equal-width segments.  Keys with fewer than
+    ``target_rows`` rows get a single segment, so the segment table stays as
+    small as the number of keys, while a key holding a large share of all
+    rows is cut into many segments of about ``target_rows`` rows each (for
+    evenly spread positions).  Rows tied on ``position`` share a segment.
+    The per-key table is joined back on the keys; AQE broadcasts it when its
+    measured size is small and splits skewed partitions otherwise.
+    """
+    ks = _keys(keys)
+    d = df.withColumn("_pos", position.cast("double"))
+    n_seg = F.ceil(F.col("_n") / F.lit(float(target_rows)))
+    width = F.greatest((F.col("_hi") - F.col("_lo") + F.lit(1.0)) / n_seg, F.lit(1.0))
+    if ks:
+        stats = d.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"),
+                                   F.max("_pos").alias("_hi"))
+        stats = stats.select(*ks, "_lo", width.alias("_w"))
+        d = d.join(stats, ks, "inner")
+    else:
+        stats = d.agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+        d = d.crossJoin(F.broadcast(stats.select("_lo", width.alias("_w"))))
+    return d.withColumn(ASEG, F.floor((F.col("_pos") - F.col("_lo")) / F.col("_w")).cast("bigint")).drop(
+        "_pos", "_lo", "_w")
+
+
 def segmented_scan(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessel.operators import upsert
-from tessel.operators.scan import last_effect, time_segment
+from tessel.operators.scan import ASEG, last_effect, with_adaptive_segment
 from tessel.operators.validation import check_domain, in_domain, split
 from tessel.session import job_dir
 from tessel.sources import read_table
@@ -36,8 +36,8 @@ IDLE_TEXT = "No tengo pedidos pendientes... 😴😴😴"
 # Error text for a rejected request, followed by the rejected value.
 REJECTED_PREFIX = 'Error ❌: el tipo_cafe debe ser uno de: "expreso" "capuchino", "cortado" o "doble". Entregado: '
 
-# Width of the time segments used by the per-machine scans.
-SEGMENT_SECONDS = 86_400
+# Rows per segment of the per-machine scans (hot machines get many segments).
+SEGMENT_ROWS = 1_000_000
 
 
 def distinct_events(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -165,17 +165,17 @@ FROM (SELECT DISTINCT ON (event_id) event_id, machine_id, requested,
 
 # ------------------------------------------------------------------ replay
 
-def coffee_state_history(spark: SparkSession, base: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def coffee_state_history(spark: SparkSession, base: str, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """State of each machine right after each of its events.
 
-    A two-level scan over day segments of event time (see
+    A two-level scan over event-time segments sized per machine (see
     :mod:`tessel.operators.scan`) replaces a per-machine window, so a machine
     sending a large share of all events is still spread over many tasks.
     """
     ev = distinct_events(spark, base, "machine_id", "event_time", "action", "requested")
+    ev = with_adaptive_segment(ev, "machine_id", F.unix_micros("event_time"), segment_rows)
     out = last_effect(ev, "machine_id", ["event_time", "event_id"],
-                      effect(F.col("action"), F.col("requested")), "state",
-                      time_segment("event_time", segment_seconds))
+                      effect(F.col("action"), F.col("requested")), "state", F.col(ASEG))
     return out.select("event_id", "machine_id", "event_time", "action", "state",
                       accepted_flag(F.col("action"), F.col("requested")).alias("accepted"))
 

@@ -11,7 +11,7 @@ from tessel.functions.records import first_token, python_str
 from tessel.operators import upsert
 from tessel.plans.coffee import utc_date
 from tessel.operators.lookup import lookup_ignore_case, match_records, typed_plus as typed_plus_op
-from tessel.operators.scan import running_sum, time_segment
+from tessel.operators.scan import ASEG, running_sum, with_adaptive_segment
 from tessel.operators.validation import apply_mode, check_non_negative
 from tessel.sources import read_table
 
@@ -144,12 +144,14 @@ FROM (SELECT DISTINCT ON (log_id) * FROM study_log)
 """
 
 
-def study_hours_running(spark: SparkSession, base: str, segment_seconds: int = 86_400 * 7) -> DataFrame:
+def study_hours_running(spark: SparkSession, base: str, segment_rows: int = 1_000_000) -> DataFrame:
     """Running total of each student's counted hours in report order, as a
-    two-level scan over week segments (no per-student window)."""
+    two-level scan over time segments sized per student (no per-student
+    window)."""
     r = counted(distinct_reports(spark, base, "student_id", "logged_at", "hours"))
+    r = with_adaptive_segment(r, "student_id", F.unix_micros("logged_at"), segment_rows)
     return running_sum(r, "student_id", ["logged_at", "log_id"], F.col("hours"), "total_hours",
-                       time_segment("logged_at", segment_seconds)).select(
+                       F.col(ASEG)).select(
         "log_id", "student_id", "logged_at", "hours", "total_hours")
 
 

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tessel.functions.numeric import uniform01
 from tessel.functions.records import first_token, kelvin_status, reciprocal_error, safe_reciprocal, to_kelvin
 from tessel.operators.lookup import convert_currency, lookup_ignore_case, match_records, typed_plus
-from tessel.operators.scan import block_segment, dense_number, last_effect, running_sum, time_segment
+from tessel.operators.scan import (
+    ASEG,
+    block_segment,
+    dense_number,
+    last_effect,
+    running_sum,
+    time_segment,
+    with_adaptive_segment,
+)
 from tessel.operators.validation import apply_mode
 from tessel.plans import coffee, records
 
@@ -41,6 +49,10 @@ def test_scan_segments_agree_with_one_segment(spark, sf001):
     a = last_effect(ev, "machine_id", ["event_time", "event_id"], eff, "s", time_segment("event_time", 3600))
     b = last_effect(ev, "machine_id", ["event_time", "event_id"], eff, "s", F.lit(0))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    small = with_adaptive_segment(ev, "machine_id", F.unix_micros("event_time"), 7)
+    c = last_effect(small, "machine_id", ["event_time", "event_id"], eff, "s", F.col(ASEG)).drop(ASEG)
+    assert small.select("machine_id", ASEG).distinct().count() > 10 * ev.select("machine_id").distinct().count()
+    assert sorted(map(tuple, c.collect())) == sorted(map(tuple, b.collect()))
     n1 = dense_number(ev, [], ["event_id"], "k", block_segment("event_id", 97))
     assert n1.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first() == (0, ev.count() - 1, ev.count())
 
