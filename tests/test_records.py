@@ -58,6 +58,7 @@ def test_scan_segments_agree_with_one_segment(spark, sf001):
 
 
 def test_first_token(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("Ana Perez",), ("Luis",), (" Eva",), (None,), ("Tab\tName x",)], "n string")
     assert [r[0] for r in df.select(first_token(F.col("n"))).collect()] == ["Ana", "Luis", "", None, "Tab\tName"]
 
@@ -76,6 +77,7 @@ def test_roster_keeps_duplicates(spark, sf001):
 
 
 def test_match_records(spark):
+    # Made-up student records for the test.
     df = spark.createDataFrame([(1, "Ana", 20), (2, "Ana", 20), (3, "Ana", 21), (4, None, None), (5, None, None)],
                                "student_id bigint, full_name string, age bigint")
     got = sorted(tuple(r[:2]) for r in match_records(df, "student_id", ["full_name", "age"]).collect())
@@ -110,6 +112,7 @@ def test_kelvin(spark):
 
 
 def test_lookup_ignores_case(spark):
+    # A made-up animal-sound dictionary for the test.
     m = spark.createDataFrame([("gato", "miau"), ("perro", "guau")], "key string, label string")
     df = spark.createDataFrame([("GATO",), ("perro",), ("pez",)], "name string")
     got = [r["label"] for r in lookup_ignore_case(df, "name", m, "key", "label").orderBy("name").collect()]
