@@ -346,8 +346,9 @@ def set_slice(cells: DataFrame, rank: int, axis: int, k: int, source: DataFrame)
     if shapes is not None:
         src = src.select(*src_keys, *[f"i{a}" for a in range(rank) if a != axis], "v").join(shapes, keys, "inner")
     else:
-        first = cells.limit(1).select(*names)
-        src = src.select(*[f"i{a}" for a in range(rank) if a != axis], "v").crossJoin(F.broadcast(first))
+        # An unkeyed array has one shape: the distinct shape row is one row.
+        shape_row = cells.select(*names).distinct()
+        src = src.select(*[f"i{a}" for a in range(rank) if a != axis], "v").crossJoin(F.broadcast(shape_row))
     src = src.withColumn(f"i{axis}", pos)
     return kept.unionByName(src.select(*kept.columns))
 
@@ -384,7 +385,7 @@ def stack(arrays_: Sequence[DataFrame], rank: int) -> DataFrame:
     # cell's shape with the first array's (one row per key) inside a filter.
     cur = F.struct(*[F.col(extent_name(x + 1)).alias(f"d{x}") for x in range(rank)])
     ref = out.where(F.col("i0") == 0).select(*keys, cur.alias("_ref")).distinct()
-    joined = out.join(ref, keys, "left") if keys else out.crossJoin(F.broadcast(ref.limit(1)))
+    joined = out.join(ref, keys, "left") if keys else out.crossJoin(F.broadcast(ref))
     ok = F.col("_ref").isNotNull() & (cur == F.col("_ref"))
     return joined.where(
         F.when(~ok, F.raise_error(F.lit("cannot stack arrays of different shapes"))).otherwise(F.lit(True))
