@@ -23,11 +23,18 @@ def lookup_ignore_case(df: DataFrame, col: str, mapping: DataFrame, key: str, la
 
 def convert_currency(df: DataFrame, amount: str, rates: Mapping[str, float]) -> DataFrame:
     """One row per input row and currency: ``amount / rate`` (rates are in
-    source units per target unit).  The rate table is a literal of known size,
-    joined by broadcast."""
-    spark = df.sparkSession
-    rate_df = spark.createDataFrame([(k, float(v)) for k, v in rates.items()], "currency STRING, rate DOUBLE")
-    return df.crossJoin(F.broadcast(rate_df)).withColumn("amount", F.col(amount) / F.col("rate")).drop("rate")
+    source units per target unit).
+
+    The rates are a literal array of (currency, rate) structs exploded on
+    every row, so the conversion is a generator inside the scan's stage:
+    no join and no shuffle.
+    """
+    table = F.array(*[F.struct(F.lit(k).alias("currency"), F.lit(float(v)).alias("rate"))
+                      for k, v in rates.items()])
+    return (df.withColumn("_r", F.explode(table))
+            .withColumn("currency", F.col("_r.currency"))
+            .withColumn("amount", F.col(amount) / F.col("_r.rate"))
+            .drop("_r"))
 
 
 def match_records(df: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
