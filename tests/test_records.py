@@ -144,3 +144,14 @@ def test_raise_modes_fail(spark, sf001):
     with pytest.raises(Exception):
         students.study_hours_validation(spark, sf001, mode="raise").collect()
     assert coffee.coffee_order_validation(spark, sf001, mode="drop").where(~F.col("accepted")).count() == 0
+
+
+def test_cut_lineage_keeps_rows(spark):
+    from tessel.session import cut_lineage, shared_dir
+    df = spark.range(1000).withColumn("sq", F.col("id") * F.col("id"))
+    for _ in range(5):
+        df = df.withColumn("sq", F.col("sq") + 1)
+    cut = cut_lineage(df)
+    assert cut.agg(F.sum("sq")).first()[0] == df.agg(F.sum("sq")).first()[0]
+    assert "LogicalRDD" in cut._jdf.queryExecution().logical().toString()
+    assert shared_dir(spark)
