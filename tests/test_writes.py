@@ -45,3 +45,20 @@ def test_writers_never_replace(spark, sf001, scratch):
     coffee.write_validated_orders(coffee.coffee_order_validation(spark, sf001), good, bad)
     assert spark.read.parquet(bad).where("accepted").count() == 0
     assert spark.read.parquet(bad).where(F.col("message").isNull()).count() == 0
+
+
+def test_record_quarantines(spark, sf001, scratch):
+    from tessel.operators.validation import write_with_quarantine
+    from tessel.plans import records, students
+
+    cases = [
+        (records.payment_validation(spark, sf001), F.col("accepted")),
+        (students.study_hours_validation(spark, sf001), F.col("accepted")),
+        (records.temperature_to_kelvin(spark, sf001), F.col("status") == "ok"),
+    ]
+    for n, (df, ok) in enumerate(cases):
+        good, bad = os.path.join(scratch, f"ok{n}"), os.path.join(scratch, f"bad{n}")
+        write_with_quarantine(df, ok, good, bad)
+        g, b = spark.read.parquet(good), spark.read.parquet(bad)
+        assert g.count() + b.count() == df.count()
+        assert g.where(~ok).count() == 0 and b.where(ok).count() == 0 and b.count() > 0
