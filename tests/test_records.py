@@ -155,3 +155,13 @@ def test_cut_lineage_keeps_rows(spark):
     assert cut.agg(F.sum("sq")).first()[0] == df.agg(F.sum("sq")).first()[0]
     assert "LogicalRDD" in cut._jdf.queryExecution().logical().toString()
     assert shared_dir(spark)
+
+
+def test_strict_and_raise_lookups(spark, sf001):
+    from tessel.plans import matrices, students
+    with pytest.raises(Exception, match="unknown career"):
+        students.student_career_lookup(spark, sf001, mode="raise").collect()
+    with pytest.raises(Exception, match="uint8"):
+        matrices.matrix_astype_uint8(spark, sf001, mode="strict").collect()
+    flagged = students.student_career_lookup(spark, sf001, mode="flag")
+    assert flagged.count() == flagged.select("student_id").distinct().count()
