@@ -13,6 +13,8 @@ Subpackages:
 * ``tessel.operators`` array and record operators on DataFrames
 * ``tessel.plans``     the end-to-end jobs, one function per job
 * ``tessel.streaming`` Structured Streaming versions of the record jobs
+* ``tessel.tensor``    ``Tensor``, a handle for one array whose shape the driver
+  knows, with shape errors raised before any job runs
 """
 
 __version__ = "0.1.0"
