@@ -2,7 +2,8 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; these spans are always reported. Looser patterns propose further
-candidates: national phone numbers, disguised addresses, IPv6. Labelers (the
+candidates: national phone numbers, numbers that run into a neighbour,
+disguised addresses, IPv6. Labelers (the
 strict rule, gazetteers, words nearby, the text around) vote on every candidate
 or abstain. Expectation-maximisation estimates each labeler's reliability from
 how often it agrees with the others, without any labelled data, and its
@@ -41,8 +42,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOSE = {
     "email": re.compile(r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]{1,63}){1,8}"),
     "ip": re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:.])"),
-    "phone": re.compile(r"(?<![\w+.() -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w.-]*[0-9])"),
+    "card": re.compile(r"(?<![\w.-])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w.-]*[0-9])"),
+    "phone": re.compile(r"(?<![\w+.-])(?:\+[0-9]{1,3} )?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w.-]*[0-9])"),
 }
+_NUMBERS = re.compile(r"[0-9][0-9 ().-]{9,}[0-9]")
 _NEAR = {
     "email": re.compile(r"(?i)\b(?:e-?mail|mail|contact|kontakt|correo|courriel|write|reply)\b"),
     "ip": re.compile(r"(?i)\b(?:ip|host|server|address|client|login|addr)\b"),
@@ -99,14 +102,18 @@ def strict_spans(text: str) -> list[Span]:
 
 def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     """Further candidates, apart from every strict span."""
-    out = []
-    for kind, pattern in _LOOSE.items():
-        if kind == "email" and "(at" not in text.lower() and "[at" not in text.lower():
-            continue
-        for m in pattern.finditer(text):
-            if not any(s.start < m.end() and m.start() < s.end for s in strict):
-                out.append(Span(kind, *m.span()))
-    return out
+    found = []
+    if any(at in text for at in ("at)", "at]", "AT)", "AT]")):
+        found += [("email", m) for m in _LOOSE["email"].finditer(text)]
+    if text.count(":") >= 7:
+        found += [("ip", m) for m in _LOOSE["ip"].finditer(text)]
+    for run in _NUMBERS.finditer(text):
+        # A sign and a bracket may stand before the first digit.
+        part = max(0, run.start() - 2), run.end()
+        found += [("card", m) for m in _LOOSE["card"].finditer(text, *part) if luhn(re.sub("[ -]", "", m[0]))]
+        found += [("phone", m) for m in _LOOSE["phone"].finditer(text, *part)]
+    spans = [Span(kind, *m.span()) for kind, m in found]
+    return [x for x in spans if not any(s.start < x.end and x.start < s.end for s in strict)]
 
 
 def votes(text: str, span: Span, strict: bool) -> tuple[int, ...]:
@@ -211,7 +218,7 @@ def train(docs: DataFrame) -> SpanModel:
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["pattern", "n"])
 
     rows = docs.select("text").mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()
-    table = np.array([[int(x) for x in r.pattern.split(",")] for r in rows], int).reshape(len(rows), -1)
+    table = np.array([[int(x) for x in r.pattern.split(",")] for r in rows], int).reshape(-1, 5 + len(_LEVELS))
     return fit(table[:, :5], table[:, 5:], np.array([r.n for r in rows], float))
 
 
