@@ -157,7 +157,7 @@ def pack_sorted(values: np.ndarray) -> bytes:
     """Sorted unsigned integers as the byte planes of their gaps, which
     shuffle compression shrinks well."""
     gaps = np.diff(values, prepend=values.dtype.type(0))
-    return gaps.view(np.uint8).reshape(len(gaps), -1).T.tobytes()
+    return gaps.view(np.uint8).reshape(-1, gaps.itemsize).T.tobytes()
 
 
 def unpack_sorted(packed: bytes, dtype: type = np.uint32) -> np.ndarray:
