@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessel.functions.numeric import nan_max, nan_min
 from tessel.operators.cells import extent_name, row_major_flat
 from tessel.operators.scan import block_segment, dense_number
 
@@ -267,12 +268,17 @@ def mask_select(cells: DataFrame, keys: str | Sequence[str], rank: int, cond: Co
     return dense_number(sel, ks, ["_flat"], "k", block_segment("_flat", block)).drop("_flat")
 
 
+def _reductions(cells: DataFrame) -> list[Column]:
+    """Sum, minimum and maximum; NaN wins in all three, as in array libraries."""
+    floating = dict(cells.dtypes)["v"] in ("double", "float")
+    least, most = (nan_min, nan_max) if floating else (F.min, F.max)
+    return [F.sum("v").alias("sum_v"), least(F.col("v")).alias("min_v"), most(F.col("v")).alias("max_v")]
+
+
 def reduce_all(cells: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Sum, minimum and maximum of all cells of each array."""
     ks = _keys(keys)
-    return cells.groupBy(*ks).agg(
-        F.sum("v").alias("sum_v"), F.min("v").alias("min_v"), F.max("v").alias("max_v")
-    )
+    return cells.groupBy(*ks).agg(*_reductions(cells))
 
 
 def reduce_axis(cells: DataFrame, keys: str | Sequence[str], rank: int, axis: int) -> DataFrame:
@@ -280,9 +286,7 @@ def reduce_axis(cells: DataFrame, keys: str | Sequence[str], rank: int, axis: in
     sum, minimum and maximum over the collapsed axis."""
     ks = _keys(keys)
     rest = [f"i{a}" for a in range(rank) if a != axis]
-    return cells.groupBy(*ks, *rest).agg(
-        F.sum("v").alias("sum_v"), F.min("v").alias("min_v"), F.max("v").alias("max_v")
-    )
+    return cells.groupBy(*ks, *rest).agg(*_reductions(cells))
 
 
 def to_nested(cells: DataFrame, keys: str | Sequence[str], value_type: str = "bigint") -> DataFrame:

@@ -90,6 +90,7 @@ def segmented_scan(
     lasts: dict[str, Column] | None = None,
     numbers: Sequence[str] = (),
     peers: bool = False,
+    placed: bool = False,
 ) -> DataFrame:
     """Several ordered scans per key in one pass.
 
@@ -104,11 +105,17 @@ def segmented_scan(
     same ``lasts`` value in that case.  All measures share one in-segment
     window, one segment summary and one carry-in join, so the rows are
     shuffled once whatever the number of measures.
+
+    Rows are dealt out by key and segment, so the segments of a hot key run in
+    different tasks; Spark would otherwise keep a partitioning by the key alone
+    that an earlier join left. ``placed`` says that the caller has done this.
     """
     ks = _keys(keys)
     sums = sums or {}
     lasts = lasts or {}
     d = df.withColumn(SEG, segment)
+    if ks and not placed:
+        d = d.repartition(*ks, SEG)
     for out, col in sums.items():
         d = d.withColumn(f"_v_{out}", F.coalesce(col, F.lit(0)))
     for out, col in lasts.items():

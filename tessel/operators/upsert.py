@@ -24,19 +24,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from tessel.session import read_if_written
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """Committed merges: one ``(version, attempt)`` row per version."""
-    st = _read(spark, f"{root}/state")
+    st = read_if_written(spark, f"{root}/state")
     if st is None:
         return None
     return st.select("version", "attempt").distinct().groupBy("version").agg(F.min("attempt").alias("attempt"))
@@ -79,7 +73,7 @@ def merge_batch(
     cur = latest_version(spark, root)
     new = batch.withColumn("_bucket", bucket).dropDuplicates([id_col])
     if cur is not None:
-        ledger = _read(spark, f"{root}/ledger")
+        ledger = read_if_written(spark, f"{root}/ledger")
         if ledger is not None:
             ok = committed(spark, root)
             seen = (

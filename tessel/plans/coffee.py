@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessel.operators import upsert
 from tessel.operators.scan import ASEG, last_effect, with_adaptive_segment
 from tessel.operators.validation import check_domain, in_domain, split
-from tessel.session import job_dir
+from tessel.session import job_dir, read_if_written
 from tessel.sources import read_table
 
 # Drinks a machine accepts, matched exactly (case, spaces and Unicode form count).
@@ -34,7 +33,7 @@ BREWING_PREFIX = "☕☕ Preparando un café "
 BREWING_SUFFIX = " ☕☕"
 IDLE_TEXT = "No tengo pedidos pendientes... 😴😴😴"
 # Error text for a rejected request, followed by the rejected value.
-REJECTED_PREFIX = 'Error ❌: el tipo_cafe debe ser uno de: "expreso" "capuchino", "cortado" o "doble". Entregado: '
+REJECTED_PREFIX = 'Esta máquina no prepara lo pedido: '
 
 # Rows per segment of the per-machine scans (hot machines get many segments).
 SEGMENT_ROWS = 1_000_000
@@ -99,10 +98,7 @@ def write_events(df: DataFrame, path: str) -> int:
     Returns the number of events appended.
     """
     spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
+    existing = read_if_written(spark, path)
     if existing is not None:
         seen = existing.join(df.select("event_date").distinct(), "event_date", "left_semi").select("event_id")
         df = df.join(seen, "event_id", "left_anti")
@@ -155,7 +151,7 @@ def write_validated_orders(df: DataFrame, path: str, quarantine_path: str) -> No
 
 COFFEE_ORDER_VALIDATION_SQL = """
 SELECT event_id, machine_id, requested, accepted,
-       CASE WHEN NOT accepted THEN 'Error ❌: el tipo_cafe debe ser uno de: "expreso" "capuchino", "cortado" o "doble". Entregado: '
+       CASE WHEN NOT accepted THEN 'Esta máquina no prepara lo pedido: '
             || coalesce(requested, 'None') END AS message
 FROM (SELECT DISTINCT ON (event_id) event_id, machine_id, requested,
              coalesce(requested IN ('expreso', 'capuchino', 'cortado', 'doble'), false) AS accepted

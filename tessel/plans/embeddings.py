@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessel.functions.numeric import compare
 from tessel.operators.linalg import packed_gram
 from tessel.operators.scan import block_segment, dense_number
 from tessel.sources import read_table
@@ -52,7 +53,7 @@ WITH e AS (
 def embedding_threshold_by_label(spark: SparkSession, base: str, threshold: float = 0.1) -> DataFrame:
     """Per label and dimension: count, maximum and sum of components above
     the threshold."""
-    cells = load_cells(spark, base).where(F.col("v") > F.lit(float(threshold)))
+    cells = load_cells(spark, base).where(compare(F.col("v"), ">", float(threshold)))
     return cells.groupBy("label", "j").agg(
         F.count(F.lit(1)).alias("n_above"), F.max("v").alias("max_above"), F.sum("v").alias("sum_above"))
 
@@ -68,7 +69,7 @@ def embedding_mask_renumber(spark: SparkSession, base: str, threshold: float = 0
     """Components above the threshold, numbered 0, 1, 2 ... in row-major order
     over the whole matrix.  The numbering is a two-level scan over blocks of
     ``block`` vectors, so no task sees the whole table."""
-    cells = load_cells(spark, base).where(F.col("v") > F.lit(float(threshold)))
+    cells = load_cells(spark, base).where(compare(F.col("v"), ">", float(threshold)))
     numbered = dense_number(cells, [], ["vec_id", "j"], "k", block_segment("vec_id", block))
     return numbered.select("k", "vec_id", "j", "v")
 
