@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessel.session import job_dir
 
-SALTS = 32
+#: Copies of a looked-up table, and so the tasks that share a hot key's rows.
+SALTS = 8
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -33,6 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
 
     The table is repeated under ``SALTS`` salts and every row looks in one of
     them, so a key that a large share of the rows has is spread over tasks.
+    For narrow tables; join wide ones as they are, once written, and Spark
+    splits the hot keys.
     """
     salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     others = [c for c in rows.columns if c not in keys] or keys
@@ -65,23 +68,25 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
 
 
-def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame], shared: str = "1") -> DataFrame:
     """Links that connect all similar records which share a cell.
 
-    ``cells`` has one row per record ``id`` and ``cell`` it lies in; further
-    columns describe the record. ``fits`` is a cheap SQL condition on them, as
-    ``a_x`` and ``b_x``, that similar pairs meet. ``verify`` returns the similar
-    ones of pairs (``a``, ``b``).
+    ``cells`` has one row per record ``id`` and ``cell`` it lies in. Of a cell
+    the record with the smallest ``rank`` is its centre; the best choice is the
+    one most others derive from. Further columns describe the record. ``fits`` is a cheap SQL condition on them, as
+    ``a_x`` and ``b_x``, that similar pairs meet, and ``shared`` the number of
+    cells they have in common at least. ``verify`` returns the similar ones of
+    pairs (``a``, ``b``).
 
-    First every record is compared with one other: of the smallest records of
-    its cells, that which shares most cells. Then only pairs that this has not
+    First every record is compared with one other: of the centres of its
+    cells, that which shares most cells. Then only pairs that this has not
     connected are compared, all of them. So no link that joins groups is lost,
     but a large group of near copies does not become all its pairs.
     """
-    about = [c for c in cells.columns if c != "cell"]
+    about = ["rank", "id", *(c for c in cells.columns if c not in ("cell", "rank", "id"))]
     hubs = cells.groupBy("cell").agg(F.min(F.struct(*about)).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
     near = (
-        lookup(cells, hubs, ["cell"])
+        cells.join(stored(hubs, "hubs"), "cell")
         .select(*(F.col(c).alias(f"a_{c}") for c in about), *(F.col(f"hub.{c}").alias(f"b_{c}") for c in about))
         .where(f"a_id <> b_id and {fits}").groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b")).count()
         .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
@@ -91,6 +96,9 @@ def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame
     placed = cells.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     split = placed.groupBy("cell").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("cell")
     placed = stored(lookup(placed, split, ["cell"]), "cells")
-    side = lambda x: placed.select("cell", *(F.col(c).alias(f"{x}_{c}") for c in (*about, "group")))
-    rest = side("a").join(side("b"), "cell").where(f"a_id < b_id and a_group <> b_group and {fits}")
-    return first.unionByName(verify(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()))
+    # All cells that two groups share are among these. A pair is taken in the first of them.
+    placed = placed.join(placed.groupBy("id").agg(F.collect_set("cell").alias("cells")), "id")
+    side = lambda x: placed.select("cell", *(F.col(c).alias(f"{x}_{c}") for c in (*about, "group", "cells")))
+    common = "array_intersect(a_cells, b_cells)"
+    rest = side("a").join(side("b"), "cell").where(f"a_id < b_id and a_group <> b_group and {fits} and size({common}) >= {shared} and array_min({common}) = cell")
+    return first.unionByName(verify(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))))

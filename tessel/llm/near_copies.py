@@ -142,7 +142,7 @@ def _similar(percent: int) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose sets are similar enough."""
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"{x}_grams"))
-    return lookup(pairs.join(side("a"), "a"), side("b"), ["b"]).where(_similar(percent)).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_similar(percent)).select("a", "b")
 
 
 def link(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -182,7 +182,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets, though not every one of them."""
     # Similar sets differ in size by less than this factor, so they meet in the band of either.
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
-    cells = sets.select(F.col("doc_id").alias("id"), "n", F.explode("rare").alias("gram"), F.array(band, band + 1).alias("bands"))
-    cells = cells.select("id", "n", "gram", F.explode("bands").alias("band")).select("id", "n", F.xxhash64("gram", "band").alias("cell"))
+    # An edited copy has n-grams of its own among its rarest, so the text it was made from has more shared ones.
+    rank = (-F.size("rare")).alias("rank")
+    cells = sets.select(F.col("doc_id").alias("id"), rank, "n", F.explode("rare").alias("gram"), F.array(band, band + 1).alias("bands"))
+    cells = cells.select("id", "rank", "n", F.col("bands")[0].alias("band"), "gram", F.explode("bands").alias("in")).select("id", "rank", "n", "band", F.xxhash64("gram", "in").alias("cell"))
     fits = f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"
-    return connect(cells, fits, lambda pairs: _verified(pairs, sets, percent))
+    # Similar sets share this many n-grams. Of a set's rare ones all but the shared are lost to the
+    # overlap, so the rare ones must supply what the others cannot. Sets of one band share two cells for each.
+    overlap = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
+    common = f"({overlap} - ceil({percent} * greatest(a_n, b_n) / 100) + 1) * (2 - abs(a_band - b_band))"
+    return connect(cells, fits, lambda pairs: _verified(pairs, sets, percent), common)
