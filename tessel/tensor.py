@@ -7,8 +7,8 @@ raise ``ValueError`` at once.  Every operation is one of the keyed table
 operators applied with a single key, so a ``Tensor`` is as distributed as the
 table behind it.
 
-    t = Tensor.from_nested(spark, [[1, 1], [0, 1]])
-    (t @ Tensor.from_nested(spark, [[2, 0], [3, 4]])).to_nested()   # [[5, 4], [3, 4]]
+    t = Tensor.from_nested(spark, [[2, 5], [1, 3]])
+    (t @ Tensor.from_nested(spark, [[1, 4], [2, 0]])).to_nested()   # [[12, 8], [7, 4]]
 """
 
 from __future__ import annotations
