@@ -268,7 +268,7 @@ def mask_select(cells: DataFrame, keys: str | Sequence[str], rank: int, cond: Co
     return dense_number(sel, ks, ["_flat"], "k", block_segment("_flat", block)).drop("_flat")
 
 
-def _reductions(cells: DataFrame) -> list[Column]:
+def reductions(cells: DataFrame) -> list[Column]:
     """Sum, minimum and maximum; NaN wins in all three, as in array libraries."""
     floating = dict(cells.dtypes)["v"] in ("double", "float")
     least, most = (nan_min, nan_max) if floating else (F.min, F.max)
@@ -278,7 +278,7 @@ def _reductions(cells: DataFrame) -> list[Column]:
 def reduce_all(cells: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Sum, minimum and maximum of all cells of each array."""
     ks = _keys(keys)
-    return cells.groupBy(*ks).agg(*_reductions(cells))
+    return cells.groupBy(*ks).agg(*reductions(cells))
 
 
 def reduce_axis(cells: DataFrame, keys: str | Sequence[str], rank: int, axis: int) -> DataFrame:
@@ -286,7 +286,7 @@ def reduce_axis(cells: DataFrame, keys: str | Sequence[str], rank: int, axis: in
     sum, minimum and maximum over the collapsed axis."""
     ks = _keys(keys)
     rest = [f"i{a}" for a in range(rank) if a != axis]
-    return cells.groupBy(*ks, *rest).agg(*_reductions(cells))
+    return cells.groupBy(*ks, *rest).agg(*reductions(cells))
 
 
 def to_nested(cells: DataFrame, keys: str | Sequence[str], value_type: str = "bigint") -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "_copies"
@@ -44,10 +44,12 @@ def dedupe_cells(
 
 
 def shape_report(
-    distinct: DataFrame, key: str | Sequence[str], coords: Sequence[str] = ("i0", "i1")
+    distinct: DataFrame, key: str | Sequence[str], coords: Sequence[str] = ("i0", "i1"),
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Per array: length of every axis (max coordinate + 1), distinct cells,
-    repeats and whether every coordinate of that shape is present."""
+    repeats and whether every coordinate of that shape is present. ``more``
+    are further aggregates of an array's cells."""
     keys = [key] if isinstance(key, str) else list(key)
     extents = [(F.max(c) + 1).alias(extent_name(a)) for a, c in enumerate(coords)]
     rep = distinct.groupBy(*keys).agg(
@@ -55,6 +57,7 @@ def shape_report(
         F.count(F.lit(1)).alias("n_cells"),
         (F.sum(COPIES) - F.count(F.lit(1))).alias("n_repeats"),
         F.min(F.least(*[F.col(c) for c in coords]) if len(coords) > 1 else F.col(coords[0])).alias("_min_coord"),
+        *more,
     )
     size = F.lit(1).cast("bigint")
     for a in range(len(coords)):
@@ -80,19 +83,6 @@ def valid_cells(
     return distinct.drop(COPIES).join(shapes, keys, "inner")
 
 
-def valid_shapes(
-    cells: DataFrame, key: str | Sequence[str], coords: Sequence[str] = ("i0", "i1")
-) -> DataFrame:
-    """One row per complete array with its axis lengths."""
-    keys = [key] if isinstance(key, str) else list(key)
-    distinct = dedupe_cells(cells, keys, coords, coords[0])
-    return (
-        shape_report(distinct, keys, coords)
-        .where("valid")
-        .select(*keys, *[extent_name(a) for a in range(len(coords))])
-    )
-
-
 def row_major_flat(coords: Sequence[str] = ("i0", "i1")) -> F.Column:
     """Row-major offset ``sum(i_k * stride_k)`` from the ``n*`` length columns."""
     flat = F.col(coords[0])

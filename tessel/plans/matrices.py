@@ -214,8 +214,18 @@ GROUP BY a.matrix_id, a.i1, b.i1
 
 # ------------------------------------------------------------ reductions
 
+def _distinct_and_complete(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct cells of all matrices, and the ids of the complete ones."""
+    distinct = dedupe_cells(read_table(spark, base, "matrix_cells"), KEY)
+    return distinct, shape_report(distinct, KEY).where("valid").select(KEY)
+
+
 def matrix_reduce_all(spark: SparkSession, base: str) -> DataFrame:
-    return arrays.reduce_all(load_valid(spark, base), KEY)
+    """Sum, minimum and maximum of every complete matrix. One aggregate gives
+    these and the shape, so cells are joined with nothing."""
+    distinct = dedupe_cells(read_table(spark, base, "matrix_cells"), KEY)
+    report = shape_report(distinct, KEY, more=arrays.reductions(distinct))
+    return report.where("valid").select(KEY, "sum_v", "min_v", "max_v")
 
 
 MATRIX_REDUCE_ALL_SQL = VALID_CELLS_CTE + """
@@ -225,12 +235,14 @@ FROM vc GROUP BY matrix_id
 
 
 def matrix_reduce_axis(spark: SparkSession, base: str) -> DataFrame:
-    cells = load_valid(spark, base)
+    """Sum, minimum and maximum of every column (axis 0) and row (axis 1) of the
+    complete matrices, which are picked after the reduction."""
+    cells, complete = _distinct_and_complete(spark, base)
     cols = arrays.reduce_axis(cells, KEY, 2, 0).select(
         KEY, F.lit(0).alias("axis"), F.col("i1").alias("idx"), "sum_v", "min_v", "max_v")
     rows = arrays.reduce_axis(cells, KEY, 2, 1).select(
         KEY, F.lit(1).alias("axis"), F.col("i0").alias("idx"), "sum_v", "min_v", "max_v")
-    return cols.unionByName(rows)
+    return cols.unionByName(rows).join(complete, KEY, "left_semi")
 
 
 MATRIX_REDUCE_AXIS_SQL = VALID_CELLS_CTE + """
@@ -242,9 +254,12 @@ SELECT matrix_id, 1, i0, CAST(sum(v) AS BIGINT), min(v), max(v) FROM vc GROUP BY
 
 
 def matrix_threshold_reduce(spark: SparkSession, base: str, threshold: int = 3) -> DataFrame:
-    sel = load_valid(spark, base).where(F.col("v") > threshold)
-    return sel.groupBy(KEY, "i1").agg(
+    """Per column of the complete matrices: count, maximum and sum of the cells
+    above ``threshold``. Complete matrices are picked after the reduction."""
+    cells, complete = _distinct_and_complete(spark, base)
+    above = cells.where(F.col("v") > threshold).groupBy(KEY, "i1").agg(
         F.count(F.lit(1)).alias("n_above"), F.max("v").alias("max_above"), F.sum("v").alias("sum_above"))
+    return above.join(complete, KEY, "left_semi")
 
 
 MATRIX_THRESHOLD_REDUCE_SQL = VALID_CELLS_CTE + """

@@ -52,3 +52,16 @@ def test_no_unkeyed_window_on_rows(spark, sf001):
         assert "SinglePartition" not in p, job.__name__
     p = _plan(embeddings.embedding_mask_renumber(spark, sf001))
     assert p.count("SinglePartition") == 1
+
+
+def test_matrices_are_reduced_before_any_join(spark, scratch):
+    """Matrix 1 is complete with one cell stored twice, matrix 2 lacks a cell."""
+    rows = [(1, 0, 0, 5), (1, 0, 1, -2), (1, 0, 1, -2), (1, 1, 0, 4), (1, 1, 1, 9), (2, 0, 0, 7), (2, 1, 1, 7)]
+    spark.createDataFrame(rows, "matrix_id long, i0 long, i1 long, v long").write.parquet(f"{scratch}/matrix_cells.parquet")
+    whole = matrices.matrix_reduce_all(spark, scratch)
+    assert "Join" not in _plan(whole)
+    assert [tuple(r) for r in whole.collect()] == [(1, 16, -2, 9)]
+    axes = {tuple(r) for r in matrices.matrix_reduce_axis(spark, scratch).collect()}
+    assert axes == {(1, 0, 0, 9, 4, 5), (1, 0, 1, 7, -2, 9), (1, 1, 0, 3, -2, 5), (1, 1, 1, 13, 4, 9)}
+    above = {tuple(r) for r in matrices.matrix_threshold_reduce(spark, scratch).collect()}
+    assert above == {(1, 0, 2, 5, 9), (1, 1, 1, 9, 9)}
