@@ -61,6 +61,16 @@ def write_with_quarantine(
     bad.write.parquet(quarantine_path)
 
 
+def store_apart(df: DataFrame, outcome: str, path: str) -> DataFrame:
+    """Write checked rows to the new folder ``path`` and read them back.
+
+    Rows lie in one subfolder for each value of the column ``outcome``, so the
+    rejected ones, with their reason, are a table of their own, and the check
+    runs once for both."""
+    df.write.partitionBy(outcome).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def in_domain(col: Column, allowed) -> Column:
     """True exactly when ``col`` equals one of ``allowed`` (case, spaces and
     Unicode form count); NULL is outside the domain."""

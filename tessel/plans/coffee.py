@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessel.operators import upsert
 from tessel.operators.scan import ASEG, last_effect, with_adaptive_segment
-from tessel.operators.validation import check_domain, in_domain, split
+from tessel.operators.validation import check_domain, in_domain, store_apart
 from tessel.session import job_dir, read_if_written
 from tessel.sources import read_table
 
@@ -130,23 +130,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM coffee_orde
 
 # -------------------------------------------------------------- validation
 
-def coffee_order_validation(spark: SparkSession, base: str, mode: str = "flag") -> DataFrame:
+def coffee_order_validation(spark: SparkSession, base: str, mode: str = "flag", out: str | None = None) -> DataFrame:
     """Check every drink request (``set`` events) against the allow-list.
 
     ``mode`` is 'flag' (every set event), 'drop' (accepted only) or 'raise'
-    (fail on the first rejected request).
+    (fail on the first rejected request). In ``flag`` mode the requests are
+    written under ``out`` (default: a new folder under the shared folder), the
+    rejected ones with their message in ``accepted=false``.
     """
     ev = distinct_events(spark, base, "machine_id", "action", "requested").where(F.col("action") == "set").select(
         "event_id", "machine_id", "requested")
-    return check_domain(ev, "requested", ALLOWED_DRINKS, mode, "accepted", REJECTED_PREFIX)
-
-
-def write_validated_orders(df: DataFrame, path: str, quarantine_path: str) -> None:
-    """Accepted requests to ``path``; rejected ones, with their message, to
-    ``quarantine_path``."""
-    good, bad = split(df, "accepted")
-    good.write.parquet(path)
-    bad.write.parquet(quarantine_path)
+    checked = check_domain(ev, "requested", ALLOWED_DRINKS, mode, "accepted", REJECTED_PREFIX)
+    return store_apart(checked, "accepted", out or job_dir(spark, "coffee_order_validation")) if mode == "flag" else checked
 
 
 COFFEE_ORDER_VALIDATION_SQL = """

@@ -12,7 +12,8 @@ from tessel.operators import upsert
 from tessel.plans.coffee import utc_date
 from tessel.operators.lookup import lookup_ignore_case, match_records, typed_plus as typed_plus_op
 from tessel.operators.scan import ASEG, running_sum, with_adaptive_segment
-from tessel.operators.validation import apply_mode, check_non_negative
+from tessel.operators.validation import apply_mode, check_non_negative, store_apart
+from tessel.session import job_dir
 from tessel.sources import read_table
 
 # Message for a rejected negative value.
@@ -131,9 +132,14 @@ def counted(df: DataFrame) -> DataFrame:
     return df.where(F.col("hours").isNotNull() & (F.col("hours") >= 0))
 
 
-def study_hours_validation(spark: SparkSession, base: str, mode: str = "flag") -> DataFrame:
+def study_hours_validation(spark: SparkSession, base: str, mode: str = "flag", out: str | None = None) -> DataFrame:
+    """Check that reported hours are present and not negative.
+
+    In ``flag`` mode every report is written under ``out`` (default: a new
+    folder under the shared folder), the rejected ones in ``accepted=false``."""
     r = distinct_reports(spark, base, "student_id", "hours")
-    return check_non_negative(r, "hours", mode, NEGATIVE_MESSAGE)
+    checked = check_non_negative(r, "hours", mode, NEGATIVE_MESSAGE)
+    return store_apart(checked, "accepted", out or job_dir(spark, "study_hours_validation")) if mode == "flag" else checked
 
 
 STUDY_HOURS_VALIDATION_SQL = """

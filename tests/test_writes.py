@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessel.plans import coffee, matrices, polygons, rasters
+from tessel.operators.validation import write_with_quarantine
+from tessel.plans import coffee, matrices, polygons, rasters, records, students
 
 
 def test_ingest_rerun_leaves_table_unchanged(spark, sf001, scratch):
@@ -40,20 +41,29 @@ def test_writers_never_replace(spark, sf001, scratch):
     matrices.matrix_to_nested(spark, sf001, out)
     with pytest.raises(Exception):
         matrices.matrix_to_nested(spark, sf001, out)
-    good = os.path.join(scratch, "ok")
-    bad = os.path.join(scratch, "bad")
-    coffee.write_validated_orders(coffee.coffee_order_validation(spark, sf001), good, bad)
-    assert spark.read.parquet(bad).where("accepted").count() == 0
-    assert spark.read.parquet(bad).where(F.col("message").isNull()).count() == 0
 
 
-def test_record_quarantines(spark, sf001, scratch):
-    from tessel.operators.validation import write_with_quarantine
-    from tessel.plans import records, students
+@pytest.mark.parametrize("job,passed,reason", [
+    (coffee.coffee_order_validation, "accepted=true", "message"),
+    (records.payment_validation, "accepted=true", "reason"),
+    (students.study_hours_validation, "accepted=true", "reason"),
+    (records.temperature_to_kelvin, "status=ok", "status"),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_checks_store_rejected_rows_apart(spark, sf001, scratch, job, passed, reason):
+    """Every row lies in one folder: passing ones together, others with a reason."""
+    out = os.path.join(scratch, "checked")
+    result = job(spark, sf001, out=out)
+    folders = [f for f in os.listdir(out) if "=" in f]
+    held = {f: spark.read.option("basePath", out).parquet(os.path.join(out, f)) for f in folders}
+    assert passed in held and len(held) > 1
+    assert sum(df.count() for df in held.values()) == result.count()
+    for name, df in held.items():
+        assert df.where(F.col(reason).isNull()).count() == (df.count() if name == "accepted=true" else 0)
 
+
+def test_write_with_quarantine(spark, sf001, scratch):
     cases = [
         (records.payment_validation(spark, sf001), F.col("accepted")),
-        (students.study_hours_validation(spark, sf001), F.col("accepted")),
         (records.temperature_to_kelvin(spark, sf001), F.col("status") == "ok"),
     ]
     for n, (df, ok) in enumerate(cases):
