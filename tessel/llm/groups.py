@@ -68,7 +68,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
 
 
-def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame], shared: str = "1") -> DataFrame:
+def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame], shared: str = "1", once: str | None = None) -> DataFrame:
     """Links that connect all similar records which share a cell.
 
     ``cells`` has one row per record ``id`` and ``cell`` it lies in. Of a cell
@@ -76,7 +76,9 @@ def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame
     one most others derive from. Further columns describe the record. ``fits`` is a cheap SQL condition on them, as
     ``a_x`` and ``b_x``, that similar pairs meet, and ``shared`` the number of
     cells they have in common at least. ``verify`` returns the similar ones of
-    pairs (``a``, ``b``).
+    pairs (``a``, ``b``). ``once`` may state, by ``a_cell`` and the columns, in
+    which one of its common cells a pair is taken; records then need not carry
+    lists of their cells, and ``shared`` is not used.
 
     First every record is compared with one other: of the centres of its
     cells, that which shares most cells. Then only pairs that this has not
@@ -96,9 +98,13 @@ def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame
     placed = cells.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     split = placed.groupBy("cell").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("cell")
     placed = stored(lookup(placed, split, ["cell"]), "cells")
-    # All cells that two groups share are among these. A pair is taken in the first of them.
-    placed = placed.join(placed.groupBy("id").agg(F.collect_set("cell").alias("cells")), "id")
-    side = lambda x: placed.select("cell", *(F.col(c).alias(f"{x}_{c}") for c in (*about, "group", "cells")))
-    common = "array_intersect(a_cells, b_cells)"
-    rest = side("a").join(side("b"), "cell").where(f"a_id < b_id and a_group <> b_group and {fits} and size({common}) >= {shared} and array_min({common}) = cell")
+    # All cells that two groups share are among these. A pair is taken in one of them.
+    kept = [*about, "group"]
+    if once is None:
+        placed = placed.join(placed.groupBy("id").agg(F.collect_set("cell").alias("cells")), "id")
+        kept.append("cells")
+        common = "array_intersect(a_cells, b_cells)"
+        once = f"size({common}) >= {shared} and array_min({common}) = a_cell"
+    side = lambda x: placed.select("cell", F.col("cell").alias(f"{x}_cell"), *(F.col(c).alias(f"{x}_{c}") for c in kept))
+    rest = side("a").join(side("b").drop("b_cell"), "cell").where(f"a_id < b_id and a_group <> b_group and {fits} and {once}")
     return first.unionByName(verify(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))))

@@ -263,3 +263,28 @@ def test_empty_tables(spark):
     model = toxicity.train(empty.withColumn("toxic", F.lit(1)))
     assert toxicity.score(documents(spark, ["a b", None]), model).where("score > 0.01").count() == 0
     assert near_vectors.link(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_very_long_line_is_hashed(spark):
+    """The hash of a word repeated 70,000 times is that of the word."""
+    rows = spark.createDataFrame([(1, 1, "0AF" * 70_000), (2, 1, "0AF")], "line long, n long, codes string")
+    first, second = lines.simhashes(rows).orderBy("line").collect()
+    assert first.simhash == second.simhash == spark.sql("select xxhash64('0AF')").first()[0]
+
+
+def test_pairs_of_line_hashes_are_taken_once(spark):
+    """Pairs within three bits, from the cells, against all pairs of the rows."""
+    rng = np.random.default_rng(1)
+    hashes = {}
+    for group in range(60):
+        base = int(rng.integers(-(1 << 63), 1 << 63))
+        for i in range(4):
+            flips = np.bitwise_xor.reduce(np.left_shift(np.int64(1), rng.integers(0, 64, i)), initial=0)
+            hashes[4 * group + i] = base ^ int(flips)
+    rows = spark.createDataFrame([(k, h, 1) for k, h in hashes.items()], "line long, simhash long, n long")
+    cells = lines._cells(rows).select("id", "cell", "simhash")
+    side = lambda x: cells.select("cell", *(cells[c].alias(f"{x}_{c}") for c in ("id", "cell", "simhash")))
+    near = "a_id < b_id and bit_count(a_simhash ^ b_simhash) <= 3"
+    found = side("a").join(side("b"), "cell").where(f"{near} and {lines._first_cell()}").select("a_id", "b_id").collect()
+    differ = lambda a, b: bin((hashes[a] ^ hashes[b]) & (1 << 64) - 1).count("1")
+    assert sorted(map(tuple, found)) == [(a, b) for a in hashes for b in hashes if a < b and differ(a, b) <= 3]
