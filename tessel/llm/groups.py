@@ -77,8 +77,9 @@ def connect(cells: DataFrame, fits: str, verify: Callable[[DataFrame], DataFrame
     ``a_x`` and ``b_x``, that similar pairs meet, and ``shared`` the number of
     cells they have in common at least. ``verify`` returns the similar ones of
     pairs (``a``, ``b``). ``once`` may state, by ``a_cell`` and the columns, in
-    which one of its common cells a pair is taken; records then need not carry
-    lists of their cells, and ``shared`` is not used.
+    which of its common cells a pair is taken; records then need not carry lists
+    of their cells, and ``shared`` is not used. If these are several, ``verify``
+    gets the pair several times.
 
     First every record is compared with one other: of the centres of its
     cells, that which shares most cells. Then only pairs that this has not

@@ -265,26 +265,52 @@ def test_empty_tables(spark):
     assert near_vectors.link(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
-def test_very_long_line_is_hashed(spark):
-    """The hash of a word repeated 70,000 times is that of the word."""
-    rows = spark.createDataFrame([(1, 1, "0AF" * 70_000), (2, 1, "0AF")], "line long, n long, codes string")
-    first, second = lines.simhashes(rows).orderBy("line").collect()
-    assert first.simhash == second.simhash == spark.sql("select xxhash64('0AF')").first()[0]
-
-
-def test_pairs_of_line_hashes_are_taken_once(spark):
-    """Pairs within three bits, from the cells, against all pairs of the rows."""
-    rng = np.random.default_rng(1)
-    hashes = {}
-    for group in range(60):
-        base = int(rng.integers(-(1 << 63), 1 << 63))
-        for i in range(4):
-            flips = np.bitwise_xor.reduce(np.left_shift(np.int64(1), rng.integers(0, 64, i)), initial=0)
-            hashes[4 * group + i] = base ^ int(flips)
-    rows = spark.createDataFrame([(k, h, 1) for k, h in hashes.items()], "line long, simhash long, n long")
-    cells = lines._cells(rows).select("id", "cell", "simhash")
-    side = lambda x: cells.select("cell", *(cells[c].alias(f"{x}_{c}") for c in ("id", "cell", "simhash")))
-    near = "a_id < b_id and bit_count(a_simhash ^ b_simhash) <= 3"
-    found = side("a").join(side("b"), "cell").where(f"{near} and {lines._first_cell()}").select("a_id", "b_id").collect()
-    differ = lambda a, b: bin((hashes[a] ^ hashes[b]) & (1 << 64) - 1).count("1")
-    assert sorted(map(tuple, found)) == [(a, b) for a in hashes for b in hashes if a < b and differ(a, b) <= 3]
+def letters(rng, n):
+    """Words without digits, which lines would take as equal."""
+    return ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+
+
+def word_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_match_brute_force(spark):
+    """Lines of many lengths with as many edits as allowed, and with one more."""
+    rng = random.Random(8)
+    texts = []
+    for size in (8, 9, 10, 13, 19, 20, 31, 45, 60):
+        for more in (0, 0, 0, 1):
+            line = letters(rng, size)
+            texts.append(line)
+            edited = list(line)
+            for at in sorted(rng.sample(range(size), size // 10 + more), reverse=True):
+                edited[at : at + 1] = rng.choice([["new"], [], [edited[at], "new"]])
+            texts.append(edited)
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            allowed = max(len(a), len(b)) // 10
+            if abs(len(a) - len(b)) <= allowed and word_distance(a, b) <= allowed:
+                group[i] = group[j]
+    found = lines.repeated_lines(documents(spark, [" ".join(x) for x in texts])).collect()
+    assert {r.doc_id for r in found} == {i for i, g in enumerate(group) if g != i}
+    assert len(found) >= 20
+
+
+def test_very_long_lines_are_compared(spark):
+    """Lines of 20,000 words, of which one is edited."""
+    texts = ["same " * 20_000, "same " * 12_000 + "other " + "same " * 7_999]
+    assert [r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()] == [1]
+
+
+def test_many_lines_share_their_cells(spark):
+    """Every pair of similar lines meets in a cell, also in a large group."""
+    rng = random.Random(9)
+    line = letters(rng, 40)
+    texts = [" ".join([*line[: i % 40], *letters(rng, 1), *line[i % 40 + 1 :]]) for i in range(200)]
+    assert {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()} == set(range(1, 200))
