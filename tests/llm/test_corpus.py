@@ -302,6 +302,11 @@ def test_similar_lines_match_brute_force(spark):
     assert len(found) >= 20
 
 
+def test_long_lines_of_few_words_repeat(spark):
+    texts = ["今天的天气非常好我们去公园", "too short", "今天的天气非常好我们去公园。", "too short", "Datenschutzerklärung", "Datenschutzerklärung"]
+    assert {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()} == {2, 5}
+
+
 def test_very_long_lines_are_compared(spark):
     """Lines of 20,000 words, of which one is edited."""
     texts = ["same " * 20_000, "same " * 12_000 + "other " + "same " * 7_999]
