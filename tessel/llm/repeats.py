@@ -11,6 +11,7 @@ Tasks exchange packed arrays of hashes, about four bytes for each word, and not
 a row for each word. Hashes are dealt out by value after each task has removed
 its own repeats, so a passage that a large share of all documents contains
 reaches its task once from each slice of documents, not once from each document.
+So do the smallest ids of the documents that hold a window.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def _windows(texts: pa.Array, window: int, width: int) -> Iterator[tuple]:
 
 _PROBES = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("probes", pa.binary()), ("anchors", pa.binary())])
 _HITS = pa.schema([("slice", pa.int32()), ("bucket", pa.int32()), ("hits", pa.binary())])
-_FOUND = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("rows", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary()), ("places", pa.binary()), ("hashes", pa.binary())])
-_CUTS = pa.schema([("slice", pa.int32()), ("rows", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())])
+_FOUND = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("hashes", pa.binary()), ("least", pa.binary()), ("last", pa.binary())])
+_CUTS = pa.schema([("slice", pa.int32()), ("hashes", pa.binary()), ("least", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
 
@@ -117,8 +118,18 @@ def _match(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
     return table([(s, key[0].as_py(), pack_sorted(h)) for s, h in zip(messages["slice"].to_pylist(), hits, strict=True) if len(h)], _HITS)
 
 
+def _ranges(hashes: np.ndarray, least: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every hash once, in order, with its smallest ``least`` and largest ``last``."""
+    if not len(hashes):
+        return hashes, least, last
+    order = np.argsort(hashes, kind="stable")
+    unique, begins = np.unique(hashes[order], return_index=True)
+    return unique, np.minimum.reduceat(least[order], begins), np.maximum.reduceat(last[order], begins)
+
+
 def _extend(window: int, count: int):
-    """All windows around the hits of a slice, with the documents they are in."""
+    """All windows around the hits of a slice, each once, with the smallest and
+    the largest id of the slice's documents that hold it."""
     width = (window + 1) // 2
 
     def extend(key: tuple[pa.Scalar, ...], docs: pa.Table, hits: pa.Table) -> pa.Table:
@@ -126,7 +137,6 @@ def _extend(window: int, count: int):
             return table([], _FOUND)
         known = Members(np.concatenate([joined(b, unpack_sorted(h)) for b, h in zip(hits["bucket"].to_pylist(), (h.as_py() for h in hits["hits"]), strict=True)]))
         ids = docs["doc_id"].combine_chunks().fill_null(_LAST).to_numpy()
-        names = docs["row"].to_numpy()
         found = []
         for run, words, hashes, starts, values in _windows(docs["text"], window, width):
             hit = np.zeros(len(words.row) + 1, np.int64)
@@ -134,57 +144,61 @@ def _extend(window: int, count: int):
             so_far = np.cumsum(hit)
             long = whole_windows(words, window)
             long = long[so_far[long + window - width + 1] > so_far[long]]
-            found.append((words.row[long] + run.first, words.position[long], window_hashes(hashes, window)[long]))
-        row, place, hashes = map(np.concatenate, zip(*found, strict=True))
+            found.append((ids[words.row[long] + run.first], window_hashes(hashes, window)[long]))
+        holders, hashes = map(np.concatenate, zip(*found, strict=True))
+        hashes, least, last = _ranges(hashes, holders, holders)
         out = []
         for bucket, at in by_bucket(dealt(hashes, count)[0], count):
-            begins = np.flatnonzero(np.diff(row[at], prepend=-1))
-            own = row[at][begins]
-            counts = np.diff(np.append(begins, len(at))).astype(np.uint32)
-            out.append((bucket, docs["slice"][0].as_py(), names[own].tobytes(), ids[own].tobytes(), counts.tobytes(), pack_sorted(place[at].astype(np.uint32)), hashes[at].tobytes()))
+            out.append((bucket, docs["slice"][0].as_py(), hashes[at].tobytes(), least[at].tobytes(), last[at].tobytes()))
         return table(out, _FOUND)
 
     return extend
 
 
 def _first(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
-    """Windows that a document with a smaller id has too."""
-    parts = messages.to_pylist()
-    counts = [np.frombuffer(m["counts"], np.uint32).astype(np.int64) for m in parts]
-    ids = np.concatenate([np.repeat(np.frombuffer(m["ids"], np.int64), c) for m, c in zip(parts, counts, strict=True)])
-    hashes = np.concatenate([np.frombuffer(m["hashes"], np.uint64) for m in parts])
-    order = np.lexsort((ids, hashes))
-    fresh = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-    least = ids[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = ids[order] > least
-    out, at = [], 0
-    for m, c in zip(parts, counts, strict=True):
-        mine = later[at : at + c.sum()]
-        at += len(mine)
-        left = np.add.reduceat(mine, np.cumsum(c) - c, dtype=np.int64)
-        if mine.any():
-            rows = np.frombuffer(m["rows"], np.int64)[left > 0]
-            out.append((m["slice"], rows.tobytes(), left[left > 0].astype(np.uint32).tobytes(), pack_sorted(unpack_sorted(m["places"])[mine])))
+    """Smallest id of each window, for the slices where a document with a
+    larger one has it too."""
+    parts = [(m["slice"], np.frombuffer(m["hashes"], np.uint64), np.frombuffer(m["least"], np.int64), np.frombuffer(m["last"], np.int64)) for m in messages.to_pylist()]
+    unique, least, _ = _ranges(*(np.concatenate([p[k] for p in parts]) for k in (1, 2, 3)))
+    out = []
+    for slice_, hashes, _, last in parts:
+        first = least[np.searchsorted(unique, hashes)]
+        later = last > first
+        if later.any():
+            out.append((slice_, hashes[later].tobytes(), first[later].tobytes()))
     return table(out, _CUTS)
 
 
+def _later(docs: pa.Table, cuts: pa.Table, window: int) -> dict[int, np.ndarray]:
+    """Places of the windows that a document with a smaller id has too, by row."""
+    if not len(cuts) or not len(docs):
+        return {}
+    hashes = np.concatenate([np.frombuffer(h.as_py(), np.uint64) for h in cuts["hashes"]])
+    least = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in cuts["least"]])[np.argsort(hashes, kind="stable")]
+    known = Members(hashes)
+    ids = docs["doc_id"].combine_chunks().fill_null(_LAST).to_numpy()
+    places = {}
+    for run, words, _, starts, values in _windows(docs["text"], window, window):
+        at, found = known.find(values)
+        row = words.row[starts[at]] + run.first
+        later = ids[row] > least[found]
+        row, place = row[later], words.position[starts[at[later]]]
+        rows, begins = np.unique(row, return_index=True)
+        places |= zip(rows.tolist(), np.split(place, begins[1:]), strict=False)
+    return places
+
+
 def _cut(window: int):
     def cut(key: tuple[pa.Scalar, ...], docs: pa.Table, cuts: pa.Table) -> pa.Table:
-        places: dict[int, list[np.ndarray]] = {}
-        for m in cuts.to_pylist():
-            ends = np.cumsum(np.frombuffer(m["counts"], np.uint32))
-            for row, part in zip(np.frombuffer(m["rows"], np.int64).tolist(), np.split(unpack_sorted(m["places"]), ends[:-1]), strict=True):
-                places.setdefault(row, []).append(part)
+        places = _later(docs, cuts, window)
         out = []
-        for row, doc_id, text in zip(docs["row"].to_pylist(), docs["doc_id"].to_pylist(), docs["text"], strict=True):
+        for row, (doc_id, text) in enumerate(zip(docs["doc_id"].to_pylist(), docs["text"], strict=True)):
             words = (text.as_py() or "").encode().split()
             total, kept = len(words), words
             if row in places:
                 change = np.zeros(total + 1, np.int64)
-                for part in places[row]:
-                    np.add.at(change, part, 1)
-                    np.add.at(change, part + window, -1)
+                change[places[row]] += 1
+                change[places[row] + window] -= 1
                 kept = list(compress(words, (np.cumsum(change[:-1]) == 0).tolist()))
             out.append((doc_id, b" ".join(kept).decode(), total, total - len(kept)))
         return table(out, _KEPT)

@@ -81,6 +81,15 @@ def test_repeats_with_equal_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 60), (5, 0), (5, 0), (9, 60)]
 
 
+def test_windows_of_a_slice_are_sent_once():
+    """Twenty documents with one text send its eleven windows, not each its own."""
+    key, text = (pa.scalar(0, pa.int32()),), " ".join(words(random.Random(2), 60, 10**6))
+    docs = pa.table({"slice": pa.array([0] * 20, pa.int32()), "row": range(20), "doc_id": range(20), "text": [text] * 20})
+    hits = repeats._match(key, pa.Table.from_batches(repeats._probe(50, 1)(key, docs.to_batches())))
+    found = repeats._extend(50, 1)(key, docs, hits)
+    assert sum(len(x.as_py()) for x in found["hashes"]) == 11 * 8
+
+
 def test_near_copies_match_brute_force(spark):
     texts = similar_texts(random.Random(3))
     low = [[w.lower() for w in ascii_words(t)] for t in texts]
