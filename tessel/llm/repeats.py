@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from tessel.llm.text import Members, find_words, pack_sorted, runs, unpack_sorted, whole_windows, window_hashes, word_hashes
 
 WINDOW = 50
+#: Bytes of text in a slice on average. A task holds one slice at a time.
+SLICE_BYTES = 128 << 20
 _LOW, _SHIFT = np.uint64(0xFFFFFFFF), np.uint64(32)
 _LAST = np.iinfo(np.int64).max
 
 
 def sliced(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
-    """Documents dealt evenly into as many slices as there are shuffle
-    partitions. ``row`` names a row by its content."""
-    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Documents dealt evenly into slices of ``SLICE_BYTES`` at most, and no
+    fewer than there are shuffle partitions. ``row`` names a row by its content."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE_BYTES))
     row = F.xxhash64("doc_id", "text")
     return docs.select(F.pmod(row, F.lit(count)).cast("int").alias("slice"), row.alias("row"), "doc_id", "text", *columns), count
 

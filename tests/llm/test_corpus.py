@@ -90,6 +90,16 @@ def test_windows_of_a_slice_are_sent_once():
     assert sum(len(x.as_py()) for x in found["hashes"]) == 11 * 8
 
 
+def test_slices_grow_in_number_with_the_text(spark, monkeypatch):
+    docs = documents(spark, similar_texts(random.Random(1)))
+    rows = lambda: sorted(map(tuple, repeats.remove_repeats(docs).collect()))
+    few = rows()
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 1000)
+    size = sum(len((r.text or "").encode()) for r in docs.collect())
+    assert repeats.sliced(docs)[1] == -(-size // 1000) > 8
+    assert rows() == few
+
+
 def test_near_copies_match_brute_force(spark):
     texts = similar_texts(random.Random(3))
     low = [[w.lower() for w in ascii_words(t)] for t in texts]
