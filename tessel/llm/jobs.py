@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessel.llm import archives, language, leaks, lines, near_copies, near_vectors, packing, personal, repeats, toxicity
+from tessel.llm import archives, language, leaks, lines, near_copies, near_vectors, packing, periods, personal, repeats, spellings, token_files, toxicity
+from tessel.llm.byte_tokenizer import byte_tokenizer
 from tessel.session import job_dir
 
 
@@ -101,3 +102,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of at least 0.93."""
     return near_vectors.link(_table(spark, folder, "embeddings"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Runs of a repeated phrase in every document: their number, the longest
+    one, and checksums of all of them and of the text without repetitions."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (
+        periods.collapse(docs).withColumn("longest", longest)
+        .select(
+            "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+            F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"), digest(listed).alias("runs_sha256"), digest(F.col("text")).alias("collapsed_sha256"),
+        )
+    )
+
+
+def token_files_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids in a new shared folder, and
+    report what those hold per document.
+
+    ``tokenizer`` is a tokenizer file on every machine, by default
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    encode = lambda: byte_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    path = job_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, folder, "documents"), encode, 0, path)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """All frequent words of the documents with their common form."""
+    return spellings.group_spellings(docs).select("word", "form", "root", "n", "n_near", "form_n")
