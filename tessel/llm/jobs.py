@@ -50,8 +50,7 @@ def convert_legacy_archives(arc_files: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    labelled = docs.select("doc_id", "text", "lang").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train(labelled.where(_part(4) != 2))
+    model = toxicity.train(docs.where(_part(4) != 2), labels)
     held_out = F.coalesce(_part(4) == 2, F.lit(False)).alias("held_out")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return toxicity.score(docs.select("doc_id", "text"), model).select("doc_id", held_out, "score", predicted)

@@ -67,7 +67,9 @@ class CachedTokenizer:
 
     def _word(self, word: str) -> bytes:
         core = word.strip(_EDGE)
-        if core and core[0].isalpha() and core[-1].isalpha() and len(core) < len(word):
+        # Letters may become letters with marks when the tokenizer normalises them.
+        plain = core if core.isascii() else self.tokenizer.normalizer.normalize_str(core)
+        if plain and plain[0].isalpha() and plain[-1].isalpha() and len(core) < len(word):
             at = word.index(core)
             head, tail = word[:at], word[at + len(core) :]
             return (self._core(head) if head else b"") + self._core(core) + (self._core(tail) if tail else b"")

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
@@ -203,7 +204,13 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(own[:3] + [rng.choice(["foulish", "foulest", "Fouling!"])] * toxic + own[3:])
 
     rows = [(i, text(i % 4 == 0), "en", int(i % 4 == 0)) for i in range(600)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    long = spark.createDataFrame([(600, "w1 " * 900, "en")], "doc_id long, text string, lang string")
+    labels = labelled.select("doc_id", "toxic").union(spark.createDataFrame([(600, 0), (601, 1)], "doc_id long, toxic int"))
+    assert toxicity.sample(labelled.drop("toxic").union(long), labels, 99).count() == 99
+    assert {r.doc_id for r in toxicity.sample(long, labels, 99, 27_000).collect()} == {600}
+    assert toxicity.sample(long, labels, 99, 26_000).count() == 0
+    model = toxicity.train(labelled.drop("toxic"), labels)
     fresh = [text(i % 2 == 0) for i in range(100)]
     got = {r.doc_id: r.score for r in toxicity.score(documents(spark, fresh + ODD), model).collect()}
     assert len(got) == 100 + len(ODD) and all(0 <= x <= 1 for x in got.values())
@@ -271,6 +278,17 @@ def test_languages_on_held_out_texts(spark):
     assert [r.lang_pred for r in got] == wanted + ["und"] * 3 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_cached_ids_equal_the_tokenizers():
+    tokenizer = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = lambda text: tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    letters = [chr(c) for c in range(1, 0x3100)]
+    texts = [f"a{c}. .{c}b {c}, ({c}a{c})" for c in letters]
+    rng = random.Random(9)
+    texts += ["".join(rng.choices([*"ab .,'!-9\n", "'s", *rng.choices(letters, k=3)], k=rng.randrange(12))) for _ in range(20_000)]
+    for text in texts:
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == plain(text), text
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert repeats.remove_repeats(empty).count() == 0
@@ -279,7 +297,7 @@ def test_empty_tables(spark):
     assert packing.pack(empty, lambda: str.encode, end_id=2).count() == 0
     assert leaks.find_leaks(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert language.identify(documents(spark, ["a b"]), language.train(empty)).first().lang_pred == "und"
-    model = toxicity.train(empty.withColumn("toxic", F.lit(1)))
+    model = toxicity.train(empty, empty.select("doc_id", F.lit(1).alias("toxic")))
     assert toxicity.score(documents(spark, ["a b", None]), model).where("score > 0.01").count() == 0
     assert near_vectors.link(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
