@@ -30,7 +30,7 @@ MAGIC = b"TOKENS01"
 HEADER = ">8sIIQQQqB"
 PARTS = "<QBQQQ"
 #: Most token ids in a file, unless one document has more, and most documents.
-FILE_TOKENS = 16 << 20
+FILE_TOKENS = 8 << 20
 FILE_DOCS = 1 << 20
 #: Bytes of text that a writing task gets.
 PART_BYTES = 256 << 20
@@ -121,7 +121,7 @@ def write_tokens(docs: DataFrame, encode: Callable[[], Callable[[str], bytes]],
     ``encode`` is called in each task and returns the function from a text to
     its ids as little-endian unsigned 32-bit bytes. ``end_id`` is appended to
     every document, so null and empty texts are that id alone. Rows without an
-    id come first; rows with equal ids are ordered by text. Other columns are
+    id come first; rows with equal ids are ordered by a hash of their text. Other columns are
     ignored. An empty table gives a folder without documents.
     """
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -149,7 +149,7 @@ def write_tokens(docs: DataFrame, encode: Callable[[], Callable[[str], bytes]],
 
     # Spark's text sink writes the bytes of a row as they are, and a line end.
     (
-        docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie")).repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
         .mapInArrow(render, "value binary").select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
     )
 
