@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.functions.numeric import uniform01
@@ -60,6 +60,26 @@ def arange(spark: SparkSession, start: float, stop: float, step: float = 1.0) ->
         F.lit(n).cast("bigint").alias("n0"))
 
 
+def ranges(df: DataFrame, keys: str | Sequence[str], start: Column, stop: Column, step: float, chunk: int = 1 << 16) -> DataFrame:
+    """A half-open range for every row of ``df``, as ``keys, k, x`` with
+    ``x = start + k * step`` below ``stop``; ``step`` is positive.
+
+    A range is cut into pieces of ``chunk`` values, which are dealt out before
+    they are filled, so one huge range runs in several tasks. Rows where start
+    or stop is null, or that have nothing below stop, give no rows.
+    """
+    if step <= 0:
+        raise ValueError("step must be positive")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    zero = F.lit(0).cast("bigint")
+    sized = df.select(*keys, start.cast("double").alias("_start"), F.ceil((stop.cast("double") - start.cast("double")) / step).alias("_n")).where("_n > 0")
+    # A given number of partitions, since adaptive execution would join those of few bytes.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = sized.withColumn("_piece", F.explode(F.sequence(zero, F.floor((F.col("_n") - 1) / chunk)))).repartition(tasks, *keys, "_piece")
+    last = F.least(F.col("_n"), (F.col("_piece") + 1) * chunk) - 1
+    return pieces.select(*keys, "_start", F.explode(F.sequence(F.col("_piece") * chunk, last)).alias("k")).select(*keys, "k", (F.col("_start") + F.col("k") * step).alias("x"))
+
+
 def rand(spark: SparkSession, shape: Sequence[int], seed: int) -> DataFrame:
     """Uniform draws in [0, 1), one per cell, from the seed and the cell's
     offset only (the same whatever the partitioning)."""

@@ -1,10 +1,9 @@
 """Operations on pairs of keyed matrices: shape checks, elementwise ops with
 length-1 stretching, matrix products and Gram matrices.
 
-Pairs come from a table ``pair_id, left_id, right_id, op``.  Every result cell
-is produced by an equi-join on full coordinates (elementwise) or on the inner
-axis (products), followed by a partial-then-final aggregate; there is no
-cross join, and no join whose key is a whole matrix.
+Pairs come from a table ``pair_id, left_id, right_id, op``.  Cells of a
+pair's larger matrix are joined by its id and meet those of the other one by
+full coordinates.  Products are left to :mod:`tessel.operators.tiles`.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessel.operators import tiles
+
 ELEMENTWISE_OPS = ("add", "sub", "mul")
 
 
@@ -53,9 +54,9 @@ def pair_status(pairs: DataFrame, reports: DataFrame, key: str = "matrix_id") ->
     )
 
 
-def elementwise_pairs(status: DataFrame, cells: DataFrame, key: str = "matrix_id") -> DataFrame:
-    """``left op right`` cell by cell for every ok add/sub/mul pair, stretching
-    length-1 axes.
+def paired_cells(status: DataFrame, cells: DataFrame, key: str = "matrix_id") -> DataFrame:
+    """Both operands of every result cell of the ok add/sub/mul pairs, as
+    ``pair_id, op, i0, i1, left, right``. Axes of length 1 are stretched.
 
     Result coordinates are generated from the operand with more cells (the
     *driver*, chosen per pair): a driver cell on a stretched axis emits every
@@ -100,36 +101,30 @@ def elementwise_pairs(status: DataFrame, cells: DataFrame, key: str = "matrix_id
     joined = spread.join(ocells, ["other_id", "oi", "oj"], "inner")
     lv = F.when(F.col("left_drives"), F.col("dv")).otherwise(F.col("ov"))
     rv = F.when(F.col("left_drives"), F.col("ov")).otherwise(F.col("dv"))
-    v = F.when(F.col("op") == "add", lv + rv).when(F.col("op") == "sub", lv - rv).otherwise(lv * rv)
-    return joined.select("pair_id", "i0", "i1", v.alias("v"))
+    return joined.select("pair_id", "op", "i0", "i1", lv.alias("left"), rv.alias("right"))
+
+
+def elementwise_pairs(status: DataFrame, cells: DataFrame, key: str = "matrix_id") -> DataFrame:
+    """``left op right`` cell by cell for every ok add/sub/mul pair, stretching
+    length-1 axes."""
+    left, right = F.col("left"), F.col("right")
+    v = F.when(F.col("op") == "add", left + right).when(F.col("op") == "sub", left - right).otherwise(left * right)
+    return paired_cells(status, cells, key).select("pair_id", "i0", "i1", v.alias("v"))
 
 
 def matmul_pairs(status: DataFrame, cells: DataFrame, key: str = "matrix_id") -> DataFrame:
-    """Matrix product of every ok matmul pair: join on the inner axis, then a
-    partial-then-final sum per result cell."""
-    ok = status.where((F.col("status") == "ok") & (F.lower(F.col("op")) == "matmul")).select(
-        "pair_id", "left_id", "right_id"
-    )
-    lcells = cells.select(F.col(key).alias("left_id"), F.col("i0").alias("i"),
-                          F.col("i1").alias("t"), F.col("v").alias("lv"))
-    rcells = cells.select(F.col(key).alias("right_id"), F.col("i0").alias("t"),
-                          F.col("i1").alias("j"), F.col("v").alias("rv"))
-    left = ok.join(lcells, "left_id", "inner")
-    prod = left.join(rcells, ["right_id", "t"], "inner")
-    return prod.groupBy("pair_id", F.col("i").alias("i0"), F.col("j").alias("i1")).agg(
-        F.sum(F.col("lv") * F.col("rv")).alias("v")
-    )
+    """Matrix product of every ok matmul pair, tile by tile."""
+    ok = status.where((F.col("status") == "ok") & (F.lower("op") == "matmul"))
+    pairs = ok.select("pair_id", "left_id", "right_id", "out_rows", "out_cols")
+    return tiles.multiply(pairs, tiles.to_tiles(cells, key), key)
 
 
 def gram(cells: DataFrame, key: str = "matrix_id") -> DataFrame:
-    """Gram matrix ``M^T M`` of every matrix: a self-join on (matrix, row)
-    pairs every two cells of a row; a partial-then-final sum per (a, b)
-    collapses the products."""
-    a = cells.select(key, "i0", F.col("i1").alias("a"), F.col("v").alias("va"))
-    b = cells.select(key, "i0", F.col("i1").alias("b"), F.col("v").alias("vb"))
-    return a.join(b, [key, "i0"], "inner").groupBy(
-        key, F.col("a").alias("i0"), F.col("b").alias("i1")
-    ).agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
+    """Gram matrix ``M^T M`` of every matrix, tile by tile. ``cells`` also has
+    the number of columns, ``n1``."""
+    pairs = cells.where("i0 = 0 and i1 = 0").select(
+        *(F.col(key).alias(c) for c in ("pair_id", "left_id", "right_id")), F.col("n1").alias("out_rows"), F.col("n1").alias("out_cols"))
+    return tiles.multiply(pairs, tiles.to_tiles(cells, key), key, transposed=True).withColumnRenamed("pair_id", key)
 
 
 def concatenate_pairs(pairs: DataFrame, reports: DataFrame, cells: DataFrame,

@@ -49,36 +49,50 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 ASEG = "_aseg"
 
 
+#: Quantiles taken of a large key. Its segments are unions of neighbouring ones.
+QUANTILES = 4096
+
+
+def _below(borders: str, position: Column) -> Column:
+    """How many of the ascending ``borders`` lie at or below ``position``, by
+    binary search; 0 where there are none."""
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(QUANTILES.bit_length()))))
+    search = F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when((at + step <= F.size(borders)) & (F.try_element_at(borders, at + step) <= position), at + step).otherwise(at),
+    )
+    return F.when(F.col(borders).isNull(), F.lit(0)).otherwise(search).cast("bigint")
+
+
 def with_adaptive_segment(
     df: DataFrame, keys: str | Sequence[str], position: Column, target_rows: int = 1_000_000
 ) -> DataFrame:
     """Add column ``_aseg``: a segment number sized to each key.
 
     ``position`` is a numeric column that orders rows within a key (epoch
-    microseconds, a row-major offset, ...).  One aggregate per key gives its
-    row count and position range; the key's range is cut into
-    ``ceil(count / target_rows)`` equal-width segments.  Keys with fewer than
-    ``target_rows`` rows get a single segment, so the segment table stays as
-    small as the number of keys, while a key holding a large share of all
-    rows is cut into many segments of about ``target_rows`` rows each (for
-    evenly spread positions).  Rows tied on ``position`` share a segment.
-    The per-key table is joined back on the keys; AQE broadcasts it when its
-    measured size is small and splits skewed partitions otherwise.
+    microseconds, a row-major offset, ...).  Keys of up to ``target_rows`` rows
+    have one segment.  A larger key is cut at quantiles of its positions, so its
+    segments hold about ``target_rows`` rows each, however unevenly the positions
+    are spread.  Rows tied on ``position`` share a segment, and a key has at most
+    ``QUANTILES`` of them.
+
+    Only the borders of large keys are joined back.  They are at most as many as
+    the input has times ``target_rows`` rows, which bounds what is broadcast.
     """
     ks = _keys(keys)
     d = df.withColumn("_pos", position.cast("double"))
-    n_seg = F.ceil(F.col("_n") / F.lit(float(target_rows)))
-    width = F.greatest((F.col("_hi") - F.col("_lo") + F.lit(1.0)) / n_seg, F.lit(1.0))
+    large = d.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
+    inner = [i / QUANTILES for i in range(1, QUANTILES)]
+    quantiles = F.percentile_approx("_pos", inner, 4 * QUANTILES).alias("_q")
     if ks:
-        stats = d.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"),
-                                   F.max("_pos").alias("_hi"))
-        stats = stats.select(*ks, "_lo", width.alias("_w"))
-        d = d.join(stats, ks, "inner")
+        counted = d.join(F.broadcast(large), ks).groupBy(*ks).agg(F.first("_n").alias("_n"), quantiles)
     else:
-        stats = d.agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-        d = d.crossJoin(F.broadcast(stats.select("_lo", width.alias("_w"))))
-    return d.withColumn(ASEG, F.floor((F.col("_pos") - F.col("_lo")) / F.col("_w")).cast("bigint")).drop(
-        "_pos", "_lo", "_w")
+        counted = d.agg(F.count(F.lit(1)).alias("_n"), quantiles).where(F.col("_n") > target_rows)
+    parts = F.least(F.ceil(F.col("_n") / target_rows), F.lit(QUANTILES)).cast("int")
+    borders = F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.element_at("_q", F.round(i * QUANTILES / parts).cast("int")))
+    counted = counted.select(*ks, borders.alias("_borders"))
+    d = d.join(F.broadcast(counted), ks, "left") if ks else d.join(F.broadcast(counted), F.lit(True), "left")
+    return d.withColumn(ASEG, _below("_borders", F.col("_pos"))).drop("_pos", "_borders")
 
 
 def segmented_scan(
@@ -139,13 +153,8 @@ def segmented_scan(
         local = local.withColumn(f"_l_{out}", F.row_number().over(base) - 1)
         seg_aggs.append(F.count(F.lit(1)).alias(f"_t_{out}"))
     seg = d.groupBy(*ks, SEG).agg(*seg_aggs)
-    carry_w = (Window.partitionBy(*ks) if ks else Window).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for out in list(sums) + list(numbers):
-        carry_cols.append(F.sum(f"_t_{out}").over(carry_w).alias(f"_c_{out}"))
-    for out in lasts:
-        carry_cols.append(F.last(f"_t_{out}", ignorenulls=True).over(carry_w).alias(f"_c_{out}"))
-    carry = seg.select(*ks, SEG, *carry_cols)
+    totals = [*sums, *numbers]
+    carry = _carry(seg, ks, totals, list(lasts)) if ks else _carry_in_levels(seg, totals, list(lasts))
     j = local.join(carry, [*ks, SEG], "inner")
     for out in list(sums) + list(numbers):
         j = j.withColumn(out, F.col(f"_l_{out}") + F.coalesce(F.col(f"_c_{out}"), F.lit(0)))
@@ -155,6 +164,34 @@ def segmented_scan(
     return j.drop(SEG, *tmp)
 
 
+def _carry(seg: DataFrame, parts: Sequence[str], totals: Sequence[str], lasts: Sequence[str]) -> DataFrame:
+    """What precedes each segment within its part: sums of ``totals`` and the
+    latest of ``lasts``."""
+    before = (Window.partitionBy(*parts) if parts else Window).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    return seg.select(
+        *parts, SEG,
+        *(F.sum(f"_t_{out}").over(before).alias(f"_c_{out}") for out in totals),
+        *(F.last(f"_t_{out}", ignorenulls=True).over(before).alias(f"_c_{out}") for out in lasts),
+    )
+
+
+def _carry_in_levels(seg: DataFrame, totals: Sequence[str], lasts: Sequence[str]) -> DataFrame:
+    """``_carry`` over a whole table. Segments are gathered into at most
+    ``QUANTILES`` + 1 groups of about equal size, which are summed up by
+    themselves first, so only that many rows are ever scanned in one task."""
+    borders = seg.agg(F.percentile_approx(SEG, [i / QUANTILES for i in range(1, QUANTILES)], 4 * QUANTILES).alias("_borders"))
+    grouped = seg.join(F.broadcast(borders), F.lit(True), "left").withColumn("_group", _below("_borders", F.col(SEG))).drop("_borders")
+    upper = grouped.groupBy("_group").agg(
+        *(F.sum(f"_t_{out}").alias(f"_t_{out}") for out in totals),
+        *(F.max_by(f"_t_{out}", F.when(F.col(f"_t_{out}").isNotNull(), F.col(SEG))).alias(f"_t_{out}") for out in lasts),
+    )
+    above = _carry(upper.withColumnRenamed("_group", SEG), [], totals, lasts).select(
+        F.col(SEG).alias("_group"), *(F.col(f"_c_{out}").alias(f"_u_{out}") for out in [*totals, *lasts]))
+    within = _carry(grouped, ["_group"], totals, lasts).join(F.broadcast(above), "_group")
+    added = [(F.coalesce(f"_c_{out}", F.lit(0)) + F.coalesce(f"_u_{out}", F.lit(0))).alias(f"_c_{out}") for out in totals]
+    return within.select(SEG, *added, *(F.coalesce(f"_c_{out}", f"_u_{out}").alias(f"_c_{out}") for out in lasts))
+
+
 def running_sum(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -198,3 +235,17 @@ def last_effect(
     field is itself not NULL).  ``order`` columns must be unique within a key.
     """
     return segmented_scan(df, keys, order, segment, lasts={out: effect})
+
+
+def previous(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], values: dict[str, Column], segment: Column) -> DataFrame:
+    """Add to every row the ``values`` of the row before it in its key, null for
+    the first one, and ``position``, its number from 0.
+
+    Rows are numbered by segments and then meet by key and number, so a key with
+    millions of rows is spread over many tasks. ``order`` must be unique within
+    a key.
+    """
+    ks = _keys(keys)
+    numbered = dense_number(df, ks, order, "position", segment)
+    before = numbered.select(*ks, (F.col("position") + 1).alias("position"), *(v.alias(n) for n, v in values.items()))
+    return numbered.join(before, [*ks, "position"], "left")

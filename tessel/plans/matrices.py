@@ -19,7 +19,7 @@ from tessel.functions.numeric import (
     uniform_between,
     uniform01,
 )
-from tessel.operators import arrays, linalg
+from tessel.operators import arrays, create, linalg
 from tessel.operators.cells import dedupe_cells, shape_report, valid_cells
 from tessel.operators.validation import apply_mode
 from tessel.session import job_dir
@@ -102,12 +102,22 @@ FROM r WHERE valid
 
 # ------------------------------------------------------------- pair jobs
 
-def _pairs(spark: SparkSession, base: str) -> DataFrame:
-    return linalg.pair_status(read_table(spark, base, "matrix_pairs"), load_report(spark, base), KEY)
+def _pairs(spark: SparkSession, base: str, *ops: str, pairs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Status of all pairs, or of those with one of the operations ``ops``, and
+    the distinct cells of the matrices they name. Others are left aside before
+    anything is counted or shuffled."""
+    pairs = read_table(spark, base, "matrix_pairs") if pairs is None else pairs
+    if ops:
+        pairs = pairs.where(F.lower("op").isin(*ops))
+    named = pairs.select(F.explode(F.array("left_id", "right_id")).alias(KEY)).distinct()
+    distinct = dedupe_cells(read_table(spark, base, "matrix_cells").join(named, KEY, "left_semi"), KEY)
+    return linalg.pair_status(pairs, shape_report(distinct, KEY), KEY), distinct
 
 
 def matrix_pair_check(spark: SparkSession, base: str) -> DataFrame:
-    return _pairs(spark, base).select("pair_id", "op", "status", "out_rows", "out_cols")
+    """Status of every pair: matrices that are missing, incomplete or do not
+    fit are reported here, and give no rows in the jobs that combine them."""
+    return _pairs(spark, base)[0].select("pair_id", "op", "status", "out_rows", "out_cols")
 
 
 PAIR_STATUS_CTE = VALID_CELLS_CTE + """
@@ -140,7 +150,7 @@ FROM ps
 def matrix_elementwise(spark: SparkSession, base: str) -> DataFrame:
     """add / sub / mul of each pair with length-1 stretching; pairs that do not
     fit are listed by :func:`matrix_pair_check`."""
-    return linalg.elementwise_pairs(_pairs(spark, base), load_valid(spark, base), KEY)
+    return linalg.elementwise_pairs(*_pairs(spark, base, *linalg.ELEMENTWISE_OPS), KEY)
 
 
 MATRIX_ELEMENTWISE_SQL = PAIR_STATUS_CTE + """
@@ -165,7 +175,9 @@ JOIN vc rc ON rc.matrix_id = g.right_id
 
 
 def matrix_matmul(spark: SparkSession, base: str) -> DataFrame:
-    return linalg.matmul_pairs(_pairs(spark, base), load_valid(spark, base), KEY)
+    """Matrix product of each matmul pair; pairs that do not fit are listed by
+    :func:`matrix_pair_check`."""
+    return linalg.matmul_pairs(*_pairs(spark, base, "matmul"), KEY)
 
 
 MATRIX_MATMUL_SQL = PAIR_STATUS_CTE + """
@@ -178,6 +190,35 @@ GROUP BY ps.pair_id, l.i0, rc.i1
 """
 
 
+def matrix_pair_compare(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Compare the two matrices of every pair cell by cell, whatever its
+    operation, with length-1 axes stretched: one mask per comparison.
+
+    Pairs that cannot be compared are written with the reason to a quarantine
+    under ``out`` (default: a new folder under the shared folder)."""
+    pairs = read_table(spark, base, "matrix_pairs").withColumn("op", F.lit("sub"))
+    status, cells = _pairs(spark, base, pairs=pairs)
+    refused = status.where("status <> 'ok'").select("pair_id", "left_id", "right_id", F.col("status").alias("reason"))
+    refused.write.parquet(f"{out or job_dir(spark, 'matrix_pair_compare')}/quarantine")
+    left, right = F.col("left"), F.col("right")
+    return linalg.paired_cells(status, cells, KEY).select(
+        "pair_id", "i0", "i1", (left < right).alias("lt"), (left <= right).alias("le"), (left > right).alias("gt"), (left == right).alias("eq"))
+
+
+MATRIX_PAIR_COMPARE_SQL = VALID_CELLS_CTE + """
+, vr AS (SELECT * FROM r WHERE valid)
+, g AS (
+  SELECT p.*, l.n_rows AS a, l.n_cols AS b, q.n_rows AS c, q.n_cols AS d, unnest(range(greatest(l.n_rows, q.n_rows))) AS i0
+  FROM matrix_pairs p JOIN vr l ON l.matrix_id = p.left_id JOIN vr q ON q.matrix_id = p.right_id
+  WHERE (l.n_rows = q.n_rows OR 1 IN (l.n_rows, q.n_rows)) AND (l.n_cols = q.n_cols OR 1 IN (l.n_cols, q.n_cols))
+), h AS (SELECT *, unnest(range(greatest(b, d))) AS i1 FROM g)
+SELECT pair_id, h.i0, h.i1, x.v < y.v AS lt, x.v <= y.v AS le, x.v > y.v AS gt, x.v = y.v AS eq
+FROM h
+JOIN vc x ON x.matrix_id = left_id AND x.i0 = least(h.i0, a - 1) AND x.i1 = least(h.i1, b - 1)
+JOIN vc y ON y.matrix_id = right_id AND y.i0 = least(h.i0, c - 1) AND y.i1 = least(h.i1, d - 1)
+"""
+
+
 def matrix_concatenate(spark: SparkSession, base: str) -> DataFrame:
     return linalg.concatenate_pairs(
         read_table(spark, base, "matrix_pairs"), load_report(spark, base),
@@ -554,3 +595,70 @@ SELECT pair_id, CAST(0 AS BIGINT) AS i0, i0 AS i1, i1 AS i2, v FROM p JOIN vc ON
 UNION ALL
 SELECT pair_id, CAST(1 AS BIGINT), i0, i1, v FROM p JOIN vc ON vc.matrix_id = p.right_id
 """
+
+
+def matrix_range_functions(spark: SparkSession, base: str, step: float = 0.5) -> DataFrame:
+    """Tabulate functions over the range from each complete matrix's least to
+    its greatest value, the latter left out."""
+    distinct = dedupe_cells(read_table(spark, base, "matrix_cells"), KEY)
+    spans = shape_report(distinct, KEY, more=arrays.reductions(distinct)).where("valid")
+    x = F.col("x")
+    return create.ranges(spans, KEY, F.col("min_v"), F.col("max_v"), step).select(
+        KEY, "k", "x", F.exp(x).alias("exp_x"), guarded_sqrt(x).alias("sqrt_x"), F.sin(x).alias("sin_x"), F.cos(x).alias("cos_x"), guarded_log(x).alias("log_x"))
+
+
+MATRIX_RANGE_FUNCTIONS_SQL = VALID_CELLS_CTE + """
+, s AS (SELECT matrix_id, min(v) AS lo, max(v) AS hi FROM vc GROUP BY matrix_id)
+, t AS (SELECT matrix_id, lo, unnest(range(2 * (hi - lo))) AS k FROM s)
+, u AS (SELECT matrix_id, k, lo + k * 0.5::DOUBLE AS x FROM t)
+SELECT matrix_id, k, x, exp(x) AS exp_x, CASE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE sqrt(x) END AS sqrt_x, sin(x) AS sin_x, cos(x) AS cos_x,
+       CASE WHEN x = 0 THEN '-Infinity'::DOUBLE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE ln(x) END AS log_x
+FROM u
+"""
+
+
+def matrix_broadcast_column(spark: SparkSession, base: str) -> DataFrame:
+    """Scale every complete matrix by one weight per column and shift it by one
+    term per row, both stored as lists.
+
+    A list of one value serves all columns or rows, and a single column or row
+    is repeated for a longer list. A complete matrix without lists, or whose
+    lists do not fit, gives one row that says so in ``error``."""
+    valid = load_valid(spark, base)
+    lists = read_table(spark, base, "matrix_adjustments")
+    unset = lambda c: F.col(c).isNull() | F.exists(c, lambda x: x.isNull())
+    lengths = lists.select(KEY, (unset("weights") | unset("shifts")).alias("unset"), F.size("shifts").cast("bigint").alias("s0"), F.size("weights").cast("bigint").alias("s1"))
+    fits = lambda n, s: (F.col(s) > 0) & ((F.col(n) == F.col(s)) | (F.col(n) == 1) | (F.col(s) == 1))
+    error = F.when(F.coalesce("unset", F.lit(True)), F.lit("missing")).when(~(fits("n0", "s0") & fits("n1", "s1")), F.lit("shape"))
+    status = valid.where("i0 = 0 and i1 = 0").select(KEY, "n0", "n1").join(lengths, KEY, "left").withColumn("error", error)
+    # Lists are spread to one row per position, so no cell carries a whole list.
+    spread = lambda column, name, at: lists.select(KEY, F.posexplode(column).alias(at, name)).withColumn(at, F.col(at).cast("bigint"))
+    positions = lambda n, s, i: F.explode(F.when(F.col(n) == 1, F.sequence(F.lit(0).cast("bigint"), F.col(s) - 1)).otherwise(F.array(i)))
+    at = lambda s, i: F.when(F.col(s) == 1, F.lit(0).cast("bigint")).otherwise(F.col(i))
+    cells = (
+        valid.join(status.where("error is null").select(KEY, "s0", "s1"), KEY)
+        .select(KEY, "s0", "s1", "n1", "i1", "v", positions("n0", "s0", "i0").alias("i0"))
+        .select(KEY, "i0", "v", positions("n1", "s1", "i1").alias("i1"), "s0", "s1")
+        .withColumn("at0", at("s0", "i0")).withColumn("at1", at("s1", "i1"))
+        .join(spread("weights", "weight", "at1"), [KEY, "at1"]).join(spread("shifts", "shift", "at0"), [KEY, "at0"])
+        .select(KEY, "i0", "i1", (F.col("v") * F.col("weight") + F.col("shift")).alias("v"), F.lit(None).cast("string").alias("error"))
+    )
+    none = F.lit(None).cast("bigint")
+    return cells.unionByName(status.where("error is not null").select(KEY, none.alias("i0"), none.alias("i1"), none.alias("v"), "error"))
+
+
+MATRIX_BROADCAST_COLUMN_SQL = VALID_CELLS_CTE + """
+, s AS (
+  SELECT r.matrix_id, n_rows, n_cols, weights, shifts,
+         CASE WHEN weights IS NULL OR shifts IS NULL OR len(list_filter(weights, lambda x: x IS NULL)) + len(list_filter(shifts, lambda x: x IS NULL)) > 0 THEN 'missing'
+              WHEN len(weights) > 0 AND len(shifts) > 0 AND (n_cols = len(weights) OR 1 IN (n_cols, len(weights)))
+                   AND (n_rows = len(shifts) OR 1 IN (n_rows, len(shifts))) THEN NULL
+              ELSE 'shape' END AS error
+  FROM r LEFT JOIN matrix_adjustments USING (matrix_id) WHERE valid
+), g AS (SELECT *, unnest(range(greatest(n_rows, len(shifts)))) AS i0 FROM s WHERE error IS NULL)
+, h AS (SELECT *, unnest(range(greatest(n_cols, len(weights)))) AS i1 FROM g)
+SELECT h.matrix_id, h.i0, h.i1, v * weights[least(h.i1, len(weights) - 1) + 1] + shifts[least(h.i0, len(shifts) - 1) + 1] AS v, NULL::VARCHAR AS error
+FROM h JOIN vc ON vc.matrix_id = h.matrix_id AND vc.i0 = least(h.i0, h.n_rows - 1) AND vc.i1 = least(h.i1, h.n_cols - 1)
+UNION ALL
+SELECT matrix_id, NULL, NULL, NULL, error FROM s WHERE error IS NOT NULL
+"""

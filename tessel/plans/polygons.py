@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.functions.numeric import round_half_even, uniform_between
-from tessel.operators.scan import block_segment, dense_number
+from tessel.operators.scan import block_segment, dense_number, previous
 from tessel.session import job_dir
 from tessel.sources import read_table
 
@@ -275,3 +275,48 @@ POLYGON_TAKE_FRAMES_SQL = STACK_CTE + """
           FROM sf JOIN pos ON sf.f = pos.k WHERE n_frames >= 3)
 SELECT shape_id, CAST(r AS BIGINT) AS i0, i1, unnest(range(len(p))) AS i2, unnest(p) AS v FROM pts
 """
+
+
+def polygon_displacement(spark: SparkSession, base: str) -> DataFrame:
+    """Movement of every vertex from one frame of a stacking shape to its next
+    one: the stacked array without its first frame minus that without its last.
+    Missing and invalid frames are skipped."""
+    moved = F.zip_with("vertices", "earlier", lambda new, old: F.zip_with(new, old, lambda a, b: a - b))
+    fr = valid_frames(spark, base)
+    stacks = fr.groupBy("shape_id").agg(F.min(F.size("vertices")).alias("least"), F.max(F.size("vertices")).alias("most")).where("least = most").select("shape_id")
+    steps = previous(fr, "shape_id", ["frame"], {"earlier": F.col("vertices")}, block_segment("frame", 1 << 12)).where("position > 0").join(stacks, "shape_id", "left_semi")
+    pts = steps.select("shape_id", (F.col("position") - 1).alias("i0"), F.posexplode(moved).alias("i1", "p"))
+    return pts.select("shape_id", "i0", F.col("i1").cast("bigint").alias("i1"), F.posexplode("p").alias("i2", "v")).withColumn("i2", F.col("i2").cast("bigint"))
+
+
+POLYGON_DISPLACEMENT_SQL = STACK_CTE + """
+, pts AS (
+  SELECT n.shape_id, o.f AS i0, unnest(range(len(n.vertices))) AS i1, unnest(n.vertices) AS new, unnest(o.vertices) AS old
+  FROM sf n JOIN sf o ON n.shape_id = o.shape_id AND n.f = o.f + 1
+)
+SELECT shape_id, i0, i1, unnest(range(2)) AS i2, unnest([new[1] - old[1], new[2] - old[2]]) AS v FROM pts
+"""
+
+
+def polygon_set_slice(spark: SparkSession, base: str, position: int = 1) -> DataFrame:
+    """Every valid ring with the vertex at ``position`` (from 0) overwritten by
+    that of the same shape's ring before it, as stored. A ring without an
+    earlier one, or where either is too short, stays as it is and says so in
+    ``status``."""
+    at, vs = F.lit(position + 1), F.col("vertices")
+    taken = {"source": F.try_element_at(vs, at), "source_size": F.size(vs)}
+    fr = previous(valid_frames(spark, base), "shape_id", ["frame"], taken, block_segment("frame", 1 << 12))
+    status = (
+        F.when(F.col("position") == 0, F.lit("no_source"))
+        .when(F.least(F.size(vs), F.col("source_size")) <= position, F.lit("out_of_range")).otherwise(F.lit("ok"))
+    )
+    written = F.transform(vs, lambda p, i: F.when(i == position, F.col("source")).otherwise(p))
+    return fr.select(*KEYS, F.when(status == "ok", written).otherwise(vs).alias("vertices"), status.alias("status"))
+
+
+POLYGON_SET_SLICE_SQL = CURRENT_FRAMES_CTE + """
+, s AS (SELECT *, lag(vertices) OVER (PARTITION BY shape_id ORDER BY frame) AS before FROM ok)
+, t AS (SELECT *, CASE WHEN before IS NULL THEN 'no_source' WHEN least(len(vertices), len(before)) < 2 THEN 'out_of_range' ELSE 'ok' END AS status FROM s)
+SELECT shape_id, frame, CASE WHEN status = 'ok' THEN list_concat([vertices[1], before[2]], vertices[3:]) ELSE vertices END AS vertices, status
+FROM t
+"""

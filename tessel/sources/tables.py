@@ -47,6 +47,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "matrix_cells": "matrix_id BIGINT, i0 BIGINT, i1 BIGINT, v BIGINT",
     "matrix_pairs": "pair_id BIGINT, left_id BIGINT, right_id BIGINT, op STRING",
+    "matrix_adjustments": "matrix_id bigint, weights array<bigint>, shifts array<bigint>",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     "events": (
         "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, "

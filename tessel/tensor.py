@@ -93,21 +93,31 @@ class Tensor:
             ops = {"add": lambda v: v + F.lit(other), "sub": lambda v: v - F.lit(other),
                    "mul": lambda v: v * F.lit(other), "rsub": lambda v: F.lit(other) - v}
             return self._map(ops[op])
-        if self.ndim != 2 or other.ndim != 2:
-            a, b = self._as_matrix(), other._as_matrix()
-            out = broadcast_shape(self.shape, other.shape)
-            res = a._binary(b, op)
-            return res.reshape(out) if len(out) != 2 else res
+        ops = {"add": lambda x, y: x + y, "sub": lambda x, y: x - y, "mul": lambda x, y: x * y}
+        return self._with(other, ops[op])
+
+    def _with(self, other: "Tensor", fn) -> "Tensor":
+        """``fn`` of the values of both arrays at every position. Equal shapes
+        meet by their coordinates, whatever their rank; others are stretched."""
+        if other.shape == self.shape:
+            coords = [f"i{a}" for a in range(self.ndim)]
+            x, y = (t.cells.select(*coords, F.col("v").alias(name)) for t, name in ((self, "x"), (other, "y")))
+            pairs = x.join(y, coords) if coords else x.crossJoin(y)
+            return Tensor(pairs.select(*coords, fn(F.col("x"), F.col("y")).alias("v")), self.shape)
         out = broadcast_shape(self.shape, other.shape)
-        spark = self.cells.sparkSession
-        (a, b), (c, d) = self.shape, other.shape
-        status = spark.createDataFrame(
-            [(0, 0, 1, op, "ok", out[0], out[1], a, b, c, d)],
+        if self.ndim != 2 or other.ndim != 2:
+            result = self._as_matrix()._with(other._as_matrix(), fn)
+            return result.reshape(out) if len(out) != 2 else result
+        cells = self._keyed(0).unionByName(other._keyed(1))
+        pairs = linalg.paired_cells(self._status(other, "add", out), cells, KEY)
+        return Tensor(pairs.select("i0", "i1", fn(F.col("left"), F.col("right")).alias("v")), out)
+
+    def _status(self, other: "Tensor", op: str, out: Sequence[int]) -> DataFrame:
+        """The one pair of matrices 0 and 1, in the form that pair jobs read."""
+        return self.cells.sparkSession.createDataFrame(
+            [(0, 0, 1, op, "ok", *out, *self.shape, *other.shape)],
             "pair_id bigint, left_id int, right_id int, op string, status string, out_rows bigint, "
             "out_cols bigint, a bigint, b bigint, c bigint, d bigint")
-        cells = self._keyed(0).unionByName(other._keyed(1))
-        res = linalg.elementwise_pairs(status, cells, KEY)
-        return Tensor(res.drop("pair_id"), out)
 
     def _as_matrix(self) -> "Tensor":
         if self.ndim == 2:
@@ -132,7 +142,7 @@ class Tensor:
 
     def _cmp(self, op: str, other) -> "Tensor":
         if isinstance(other, Tensor):
-            raise TypeError("compare an array with a scalar; join arrays with + - * first")
+            return self._with(other, lambda x, y: compare(x, op, y))
         return self._map(lambda v: compare(v, op, other))
 
     def __lt__(self, o): return self._cmp("<", o)
@@ -146,9 +156,7 @@ class Tensor:
     def _logic(self, other: "Tensor", fn) -> "Tensor":
         if other.shape != self.shape:
             raise ValueError(f"shapes {self.shape} and {other.shape} differ")
-        coords = [f"i{a}" for a in range(self.ndim)]
-        j = self.cells.alias("x").join(other.cells.alias("y"), coords)
-        return Tensor(j.select(*coords, fn(F.col("x.v"), F.col("y.v")).alias("v")), self.shape)
+        return self._with(other, fn)
 
     def __and__(self, o): return self._logic(o, lambda x, y: x & y)
     def __or__(self, o): return self._logic(o, lambda x, y: x | y)
@@ -160,11 +168,9 @@ class Tensor:
             raise ValueError("@ needs two rank-2 arrays")
         if self.shape[1] != other.shape[0]:
             raise ValueError(f"matmul: inner lengths differ: {self.shape} @ {other.shape}")
-        spark = self.cells.sparkSession
-        status = spark.createDataFrame([(0, 0, 1, "matmul", "ok")],
-                                       "pair_id bigint, left_id int, right_id int, op string, status string")
+        out = (self.shape[0], other.shape[1])
         cells = self._keyed(0).unionByName(other._keyed(1))
-        return Tensor(linalg.matmul_pairs(status, cells, KEY).drop("pair_id"), (self.shape[0], other.shape[1]))
+        return Tensor(linalg.matmul_pairs(self._status(other, "matmul", out), cells, KEY).drop("pair_id"), out)
 
     # ------------------------------------------------------------ shape
     @property

@@ -68,3 +68,20 @@ def test_ragged_and_empty(t):
         t([[1, 2, 3], [4, 5, 6], [7]])
     x = t([0.0, 1.0])
     assert math.isclose((x * 0.5).sum(), 0.5)
+
+
+def test_arrays_are_compared_with_arrays(t):
+    a, b = t([[1, 5, 3], [4, 2, 3]]), t([[1, 2, 4], [4, 4, 4]])
+    assert (a < b).to_nested() == [[False, False, True], [False, True, True]]
+    assert (a == b).to_nested() == [[True, False, False], [True, False, False]]
+    assert (a >= t([3, 3, 3])).to_nested() == [[False, True, True], [True, False, True]]
+    nan = t([1.0, math.nan])
+    assert (nan == nan).to_nested() == [True, False] and (nan != nan).to_nested() == [False, True]
+
+
+def test_equal_shapes_of_rank_three(t):
+    a, b = t([[[1, 2], [3, 4]], [[5, 6], [7, 8]]]), t([[[1, 1], [1, 1]], [[2, 2], [2, 2]]])
+    assert (a - b).to_nested() == [[[0, 1], [2, 3]], [[3, 4], [5, 6]]]
+    assert (a > b).to_nested() == [[[False, True], [True, True]], [[True, True], [True, True]]]
+    with pytest.raises(ValueError):
+        a + t([[[1, 2]]])
