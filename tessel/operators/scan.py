@@ -53,6 +53,12 @@ ASEG = "_aseg"
 QUANTILES = 4096
 
 
+def _quantiles(column: str) -> Column:
+    """The values that cut a column into ``QUANTILES`` parts of equal size."""
+    shares = ", ".join(f"{i / QUANTILES}D" for i in range(1, QUANTILES))
+    return F.expr(f"percentile_approx({column}, array({shares}), {4 * QUANTILES})")
+
+
 def _below(borders: str, position: Column) -> Column:
     """How many of the ascending ``borders`` lie at or below ``position``, by
     binary search; 0 where there are none."""
@@ -82,8 +88,7 @@ def with_adaptive_segment(
     ks = _keys(keys)
     d = df.withColumn("_pos", position.cast("double"))
     large = d.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
-    inner = [i / QUANTILES for i in range(1, QUANTILES)]
-    quantiles = F.percentile_approx("_pos", inner, 4 * QUANTILES).alias("_q")
+    quantiles = _quantiles("_pos").alias("_q")
     if ks:
         counted = d.join(F.broadcast(large), ks).groupBy(*ks).agg(F.first("_n").alias("_n"), quantiles)
     else:
@@ -179,7 +184,7 @@ def _carry_in_levels(seg: DataFrame, totals: Sequence[str], lasts: Sequence[str]
     """``_carry`` over a whole table. Segments are gathered into at most
     ``QUANTILES`` + 1 groups of about equal size, which are summed up by
     themselves first, so only that many rows are ever scanned in one task."""
-    borders = seg.agg(F.percentile_approx(SEG, [i / QUANTILES for i in range(1, QUANTILES)], 4 * QUANTILES).alias("_borders"))
+    borders = seg.agg(_quantiles(SEG).alias("_borders"))
     grouped = seg.join(F.broadcast(borders), F.lit(True), "left").withColumn("_group", _below("_borders", F.col(SEG))).drop("_borders")
     upper = grouped.groupBy("_group").agg(
         *(F.sum(f"_t_{out}").alias(f"_t_{out}") for out in totals),

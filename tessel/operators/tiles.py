@@ -9,15 +9,18 @@ made for a single product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE = 64
+TILE = 32
 #: Tiles of the inner axis that one task multiplies at once.
-STRIP = 64
+STRIP = 128
 
 
 def to_tiles(cells: DataFrame, key: str) -> DataFrame:
@@ -39,15 +42,32 @@ def exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right if bound < 1 << 63 else left.astype(object) @ right.astype(object)
 
 
-def _strip(rows: pa.Table, along: str, across: str, begin: int) -> np.ndarray:
-    """The tiles of one operand as one matrix, with the inner axis last."""
+def _multiply_groups(rows: pa.Table, groups: np.ndarray, transposed: bool, tile: int, strips: int) -> pa.RecordBatch:
+    """Products of the groups that begin at the given rows; the last entry is
+    where the last one ends. The left operand's tiles come first in each."""
+    names = ("pair_id", "r", "c", "strip", "t", "is_left")
+    pair, r, c, strip, t, is_left = (rows[n].to_numpy() for n in names)
     cells = rows["cells"].combine_chunks()
-    size = np.diff(cells.offsets.to_numpy())
-    i, j, v = (cells.flatten().field(n).to_numpy() for n in (across, along, "v"))
-    j = j + np.repeat((rows["t"].to_numpy() - begin) * TILE, size)
-    out = np.zeros((i.max() + 1, STRIP * TILE), v.dtype)
-    out[i, j] = v
-    return out
+    size = pc.list_value_length(cells).to_numpy()
+    begins = np.append(0, np.cumsum(size))
+    i, j, v = (cells.flatten().field(n).to_numpy() for n in ("i", "j", "v"))
+    inner_is_j = np.repeat(is_left & (not transposed), size)
+    inner = np.where(inner_is_j, j, i) + np.repeat((t - strip * strips) * tile, size)
+    outer = np.where(inner_is_j, i, j)
+    found = []
+    for first, last in zip(groups, groups[1:]):
+        middle = first + int(is_left[first:last].sum())
+        sides = [slice(begins[x], begins[y]) for x, y in ((first, middle), (middle, last))]
+        length = inner[sides[0]].max() + 1
+        dense = []
+        for side in sides:
+            dense.append(np.zeros((outer[side].max() + 1, length), v.dtype))
+            dense[-1][outer[side], inner[side]] = v[side]
+        values = exact_product(dense[0], dense[1].T)
+        row, column = np.indices(values.shape)
+        found.append((np.full(values.size, pair[first]), row.ravel() + r[first] * tile, column.ravel() + c[first] * tile, values.ravel()))
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3 + [v[:0]]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["pair_id", "i0", "i1", "v"])
 
 
 def multiply(pairs: DataFrame, tiles: DataFrame, key: str, transposed: bool = False) -> DataFrame:
@@ -65,16 +85,22 @@ def multiply(pairs: DataFrame, tiles: DataFrame, key: str, transposed: bool = Fa
     right = pairs.join(tiles.withColumnRenamed(key, "right_id"), "right_id").select(
         "pair_id", every("out_rows").alias("r"), F.col("tj").alias("c"), F.col("ti").alias("t"), F.lit(False).alias("is_left"), "cells")
 
-    def product(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        pair, r, c, strip = (k.as_py() for k in group)
-        is_left = rows["is_left"]
-        one = _strip(rows.filter(is_left), *(("i", "j") if transposed else ("j", "i")), strip * STRIP)
-        other = _strip(rows.filter(pc.invert(is_left)), "i", "j", strip * STRIP)
-        values = exact_product(one, other.T)
-        i, j = np.indices(values.shape)
-        return pa.table({"pair_id": np.full(values.size, pair), "i0": i.ravel() + r * TILE, "i1": j.ravel() + c * TILE, "v": pa.array(values.ravel())})
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            parts = [x for x in (held, batch and pa.Table.from_batches([batch])) if x]
+            if not parts:
+                continue
+            rows = pa.concat_tables(parts)
+            keys = np.column_stack([rows[n].to_numpy() for n in group])
+            begins = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1)
+            # The last group may go on in the next batch.
+            yield _multiply_groups(rows, begins if batch else np.append(begins, len(rows)), transposed, tile, strips)
+            held = rows.slice(begins[-1])
 
+    tile, strips, group = TILE, STRIP, ["pair_id", "r", "c", "strip"]
     both = left.unionByName(right).withColumn("strip", F.floor(F.col("t") / STRIP))
     value = tiles.schema["cells"].dataType.elementType["v"].dataType.simpleString()
-    parts = both.groupBy("pair_id", "r", "c", "strip").applyInArrow(product, f"pair_id bigint, i0 bigint, i1 bigint, v {value}")
+    dealt = both.repartition(*group).sortWithinPartitions(*group, F.desc("is_left"))
+    parts = dealt.mapInArrow(products, f"pair_id bigint, i0 bigint, i1 bigint, v {value}")
     return parts.groupBy("pair_id", "i0", "i1").agg(F.sum("v").alias("v"))
