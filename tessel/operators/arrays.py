@@ -357,12 +357,13 @@ def set_slice(cells: DataFrame, rank: int, axis: int, k: int, source: DataFrame)
     return kept.unionByName(src.select(*kept.columns))
 
 
-def stack(arrays_: Sequence[DataFrame], rank: int) -> DataFrame:
+def stack(arrays_: Sequence[DataFrame], rank: int, shapes_agree: bool = False) -> DataFrame:
     """Put equal-shaped arrays on a new leading axis, in list order.
 
     Values are promoted to one type (integers with doubles give doubles).
     Shapes are compared per key while the job runs: arrays that differ from
-    the first one in shape fail the job.
+    the first one in shape fail the job.  ``shapes_agree`` says that the caller
+    has compared them, which saves a shuffle of all cells.
     """
     if not arrays_:
         raise ValueError("need at least one array to stack")
@@ -384,6 +385,8 @@ def stack(arrays_: Sequence[DataFrame], rank: int) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if shapes_agree:
+        return out
     keys = [c for c in out.columns if c not in coord_names(rank + 1) + [extent_name(a) for a in range(rank + 1)] + ["v"]]
     # Every stacked array must share the first one's shape: compare each
     # cell's shape with the first array's (one row per key) inside a filter.

@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessel.session import cut_lineage
+
 SEG = "_seg"
 
 
@@ -183,7 +185,9 @@ def _carry(seg: DataFrame, parts: Sequence[str], totals: Sequence[str], lasts: S
 def _carry_in_levels(seg: DataFrame, totals: Sequence[str], lasts: Sequence[str]) -> DataFrame:
     """``_carry`` over a whole table. Segments are gathered into at most
     ``QUANTILES`` + 1 groups of about equal size, which are summed up by
-    themselves first, so only that many rows are ever scanned in one task."""
+    themselves first, so only that many rows are ever scanned in one task. The
+    segments are computed once and kept in the shared folder."""
+    seg = cut_lineage(seg)
     borders = seg.agg(_quantiles(SEG).alias("_borders"))
     grouped = seg.join(F.broadcast(borders), F.lit(True), "left").withColumn("_group", _below("_borders", F.col(SEG))).drop("_borders")
     upper = grouped.groupBy("_group").agg(

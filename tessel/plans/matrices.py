@@ -20,7 +20,7 @@ from tessel.functions.numeric import (
     uniform01,
 )
 from tessel.operators import arrays, create, linalg
-from tessel.operators.cells import dedupe_cells, shape_report, valid_cells
+from tessel.operators.cells import COPIES, dedupe_cells, shape_report, valid_cells
 from tessel.operators.validation import apply_mode
 from tessel.session import job_dir
 from tessel.sources import read_table
@@ -570,19 +570,14 @@ def matrix_stack_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Stack the two complete matrices of every pair whose shapes are equal on
     a new leading axis: position 0 is the left matrix, 1 the right one.
     Pairs whose shapes differ are listed by :func:`matrix_pair_check`."""
-    rep = load_report(spark, base).where("valid").select(KEY, "n0", "n1")
-    pairs = (
-        read_table(spark, base, "matrix_pairs").select("pair_id", "left_id", "right_id")
-        .join(rep.select(F.col(KEY).alias("left_id"), F.col("n0").alias("a"), F.col("n1").alias("b")), "left_id")
-        .join(rep.select(F.col(KEY).alias("right_id"), F.col("n0").alias("c"), F.col("n1").alias("d")), "right_id")
-        .where((F.col("a") == F.col("c")) & (F.col("b") == F.col("d")))
-    )
-    cells = load_valid(spark, base)
+    pairs = read_table(spark, base, "matrix_pairs").withColumn("op", F.lit("sub"))
+    status, cells = _pairs(spark, base, pairs=pairs)
+    equal = status.where("status = 'ok' and a = c and b = d").withColumnsRenamed({"a": "n0", "b": "n1"})
     sides = [
-        pairs.select("pair_id", F.col(side).alias(KEY)).join(cells, KEY).drop(KEY)
+        equal.select("pair_id", F.col(side).alias(KEY), "n0", "n1").join(cells.drop(COPIES), KEY).drop(KEY)
         for side in ("left_id", "right_id")
     ]
-    return arrays.stack(sides, 2).select("pair_id", "i0", "i1", "i2", "v")
+    return arrays.stack(sides, 2, shapes_agree=True).select("pair_id", "i0", "i1", "i2", "v")
 
 
 MATRIX_STACK_PAIRS_SQL = VALID_CELLS_CTE + """

@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 JOBS = [
-    (matrices.matrix_gram, None), (matrices.matrix_mask_select, None), (embeddings.embedding_mask_renumber, None),
+    (matrices.matrix_transpose, None), (matrices.matrix_mask_select, None), (embeddings.embedding_mask_renumber, None),
     (coffee.coffee_state_history, None), (records.events_running_state, None), (students.study_hours_running, None),
     (records.value_until_first_error, None), (records.lineitem_guarded_reciprocal, None),
 ]
@@ -22,7 +22,7 @@ JOBS = [
 
 @pytest.mark.parametrize("job", [j for j, _ in JOBS], ids=lambda j: j.__name__)
 def test_no_python_stage(spark, sf001, job):
-    assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", _plan(job(spark, sf001)))
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|MapInArrow|FlatMapGroupsInPandas", _plan(job(spark, sf001)))
 
 
 def test_gram_python_stage_is_per_task(spark, sf001):
@@ -30,6 +30,13 @@ def test_gram_python_stage_is_per_task(spark, sf001):
     assert "MapInPandas" in p and "HashAggregate" in p
 
 
+def test_matrix_products_make_no_row_per_product(spark, sf001):
+    """Tiles are multiplied in NumPy; no join meets cells by the inner axis."""
+    for job in (matrices.matrix_gram, matrices.matrix_matmul):
+        p = _plan(job(spark, sf001))
+        assert "MapInArrow" in p and "collect_list(cell" in p
+
+
 def test_scan_prunes_columns(spark, sf001):
     p = _plan(records.lineitem_guarded_reciprocal(spark, sf001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", p).group(1)
@@ -45,13 +52,16 @@ def test_filters_reach_the_scan(spark, sf001):
 
 def test_no_unkeyed_window_on_rows(spark, sf001):
     """Windows are partitioned by a key (or key and segment); the only
-    unkeyed window is over the per-block segment table."""
+    unkeyed window is over groups of segments, whose number is bounded."""
     for job in (coffee.coffee_state_history, records.events_running_state, students.study_hours_running,
                 matrices.matrix_mask_select):
         p = _plan(job(spark, sf001))
         assert "SinglePartition" not in p, job.__name__
     p = _plan(embeddings.embedding_mask_renumber(spark, sf001))
-    assert p.count("SinglePartition") == 1
+    # Without a partition the window's definition begins with its order.
+    unkeyed = re.findall(r"Window \[[^\n]*?windowspecdefinition\(\S+ ASC[^\n]*\n[^\n]*Sort[^\n]*\n[^\n]*SinglePartition[^\n]*\n([^\n]*)", p)
+    assert len(unkeyed) == 1 and "HashAggregate(keys=[_group" in unkeyed[0]
+    assert p.count("FileScan") == 1
 
 
 def test_matrices_are_reduced_before_any_join(spark, scratch):
@@ -65,3 +75,8 @@ def test_matrices_are_reduced_before_any_join(spark, scratch):
     assert axes == {(1, 0, 0, 9, 4, 5), (1, 0, 1, 7, -2, 9), (1, 1, 0, 3, -2, 5), (1, 1, 1, 13, 4, 9)}
     above = {tuple(r) for r in matrices.matrix_threshold_reduce(spark, scratch).collect()}
     assert above == {(1, 0, 2, 5, 9), (1, 1, 1, 9, 9)}
+
+
+def test_list_positions_are_pruned_before_the_shuffle(spark, sf001):
+    plan = _plan(records.value_safe_get(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2
