@@ -320,3 +320,25 @@ POLYGON_SET_SLICE_SQL = CURRENT_FRAMES_CTE + """
 SELECT shape_id, frame, CASE WHEN status = 'ok' THEN list_concat([vertices[1], before[2]], vertices[3:]) ELSE vertices END AS vertices, status
 FROM t
 """
+
+
+def polygon_area_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Area of every valid ring, and how much larger it is than the ring of the
+    same shape's valid frame before it."""
+    vs, at = F.col("vertices"), lambda p, i: F.try_element_at(p, F.lit(i))
+    turned = F.concat(F.slice(vs, 2, F.size(vs)), F.slice(vs, 1, 1))
+    crosses = F.zip_with(vs, turned, lambda p, n: at(p, 1) * at(n, 2) - at(n, 1) * at(p, 2))
+    twice = F.aggregate(crosses, F.lit(0.0), lambda total, x: total + x)
+    areas = valid_frames(spark, base).select(*KEYS, F.round(F.abs(twice) / 2, 6).alias("area"))
+    steps = previous(areas, "shape_id", ["frame"], {"earlier": F.col("area")}, block_segment("frame", 1 << 12))
+    return steps.select(*KEYS, "area", (F.col("area") - F.col("earlier")).alias("growth"))
+
+
+POLYGON_AREA_GROWTH_SQL = CURRENT_FRAMES_CTE + """
+, a AS (
+  SELECT shape_id, frame, round(abs(list_sum([vertices[i][1] * vertices[i % len(vertices) + 1][2] - vertices[i % len(vertices) + 1][1] * vertices[i][2]
+                                              FOR i IN range(1, len(vertices) + 1)])) / 2, 6) AS area
+  FROM ok
+)
+SELECT shape_id, frame, area, area - lag(area) OVER (PARTITION BY shape_id ORDER BY frame) AS growth FROM a
+"""
