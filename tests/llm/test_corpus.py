@@ -350,6 +350,21 @@ def test_very_long_lines_are_compared(spark):
     assert [r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()] == [1]
 
 
+def test_repeated_rows_and_ids_keep_their_lines(spark):
+    """Rows with the same id and text are one document, with another text two."""
+    texts = [(1, "a line that stands here alone\nthis one stands in both"), (1, "another one that is alone\nthis one stands in both"), (2, "a row that is repeated"), (2, "a row that is repeated")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [r.text for r in lines.remove_repeated_lines(docs).collect()]
+    assert len(kept) == 4 and kept.count("a row that is repeated") == 2
+    assert sum("both" in t for t in kept) == 1 and sum("alone" in t for t in kept) == 2
+
+
+def test_short_lines_are_compared_on_request(spark):
+    docs = documents(spark, ["les\n\n--", "les\n\n--"])
+    assert lines.repeated_lines(docs).count() == 0
+    assert [(r.doc_id, r.removed) for r in lines.repeated_lines(docs, min_words=0, min_chars=0).collect()] == [(1, [0])]
+
+
 def test_many_lines_share_their_cells(spark):
     """Every pair of similar lines meets in a cell, also in a large group."""
     rng = random.Random(9)
