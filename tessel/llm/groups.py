@@ -13,11 +13,11 @@ from tessel.session import job_dir
 SALTS = 8
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new shared folder and read it from there: later steps
     do not compute it again, also not when executors are lost."""
     path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
