@@ -371,3 +371,9 @@ def test_many_lines_share_their_cells(spark):
     line = letters(rng, 40)
     texts = [" ".join([*line[: i % 40], *letters(rng, 1), *line[i % 40 + 1 :]]) for i in range(200)]
     assert {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()} == set(range(1, 200))
+
+
+def test_segments_that_repeat_a_word_do_not_meet(spark):
+    segments = ["aab", "aac", "aabc", "aba", "baa", "ca", "aca", "aaa", "ab"]
+    found = spark.createDataFrame([(x,) for x in segments], "segment string").select(lines._simhash(F.col("segment")).alias("cell"))
+    assert found.distinct().count() == len(segments)
