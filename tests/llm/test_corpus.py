@@ -377,3 +377,14 @@ def test_segments_that_repeat_a_word_do_not_meet(spark):
     segments = ["aab", "aac", "aabc", "aba", "baa", "ca", "aca", "aaa", "ab"]
     found = spark.createDataFrame([(x,) for x in segments], "segment string").select(lines._simhash(F.col("segment")).alias("cell"))
     assert found.distinct().count() == len(segments)
+
+
+def test_lines_of_other_lengths_do_not_meet(spark):
+    """A common phrase brings only lines together that are about as long."""
+    rng = random.Random(11)
+    phrase = letters(rng, 4)
+    texts = [" ".join(phrase + letters(rng, size)) for size in (10, 20, 40, 80, 160)]
+    twins = [" ".join(phrase + letters(rng, 30)) for _ in range(2)]
+    classes = spark.createDataFrame(list(enumerate(texts + twins)), "line long, text string")
+    cells = lines._cells(classes.select("line", lines.word_codes(F.split("text", " ")).alias("codes")))
+    assert {r.id for r in cells.select("id").distinct().collect()} == {5, 6}
