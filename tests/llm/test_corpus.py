@@ -207,9 +207,9 @@ def test_toxicity_on_held_out_texts(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     long = spark.createDataFrame([(600, "w1 " * 900, "en")], "doc_id long, text string, lang string")
     labels = labelled.select("doc_id", "toxic").union(spark.createDataFrame([(600, 0), (601, 1)], "doc_id long, toxic int"))
-    assert toxicity.sample(labelled.drop("toxic").union(long), labels, 99).count() == 99
-    assert {r.doc_id for r in toxicity.sample(long, labels, 99, 27_000).collect()} == {600}
-    assert toxicity.sample(long, labels, 99, 26_000).count() == 0
+    assert toxicity.labelled(labelled.drop("toxic").union(long), labels).count() == 601
+    assert {r.doc_id for r in toxicity.labelled(long, labels).collect()} == {600}
+    assert toxicity.labelled(long, labels.where("doc_id <> 600")).count() == 0
     model = toxicity.train(labelled.drop("toxic"), labels)
     fresh = [text(i % 2 == 0) for i in range(100)]
     got = {r.doc_id: r.score for r in toxicity.score(documents(spark, fresh + ODD), model).collect()}
@@ -388,3 +388,14 @@ def test_lines_of_other_lengths_do_not_meet(spark):
     classes = spark.createDataFrame(list(enumerate(texts + twins)), "line long, text string")
     cells = lines._cells(classes.select("line", lines.word_codes(F.split("text", " ")).alias("codes")))
     assert {r.id for r in cells.select("id").distinct().collect()} == {5, 6}
+
+
+def test_every_labelled_text_teaches_toxicity(spark):
+    """Each toxic text has a word of its own kind, which only it can teach."""
+    rng = random.Random(12)
+    own = letters(rng, 6000)
+    rows = [(i, " ".join(words(rng, 3) + [own[i]] * (i % 6 == 0)), "en") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 6 == 0).cast("int").alias("toxic"))
+    found = toxicity.score(docs, toxicity.train(docs, labels)).where("doc_id % 6 = 0").agg(F.min("score"), F.count_if(F.col("score") >= toxicity.THRESHOLD)).first()
+    assert found[1] == 1000
