@@ -399,3 +399,12 @@ def test_every_labelled_text_teaches_toxicity(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 6 == 0).cast("int").alias("toxic"))
     found = toxicity.score(docs, toxicity.train(docs, labels)).where("doc_id % 6 = 0").agg(F.min("score"), F.count_if(F.col("score") >= toxicity.THRESHOLD)).first()
     assert found[1] == 1000
+
+
+def test_texts_without_label_are_not_moved(spark):
+    """Only documents whose id may have a label reach the join with the labels."""
+    docs = spark.range(-500, 20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("en").alias("lang"))
+    docs = docs.union(spark.createDataFrame([(None, "a b", "en")], "doc_id long, text string, lang string"))
+    known = docs.where("doc_id % 10 = 0").select("doc_id")
+    found = {r.doc_id for r in toxicity.with_known_id(docs, known).collect()}
+    assert set(range(-500, 20_000, 10)) <= found and len(found) < 2100
