@@ -408,3 +408,9 @@ def test_texts_without_label_are_not_moved(spark):
     known = docs.where("doc_id % 10 = 0").select("doc_id")
     found = {r.doc_id for r in toxicity.with_known_id(docs, known).collect()}
     assert set(range(-500, 20_000, 10)) <= found and len(found) < 2100
+
+
+def test_lines_of_other_lengths_may_differ_in_fewer_bits(spark):
+    """Of six edits, six added words leave none that replaces a word."""
+    pairs = spark.createDataFrame([(60, 66, 0, 2**6 - 1), (60, 66, 0, 2**8 - 1), (66, 66, 0, 2**12 - 1)], "a_words int, b_words int, a_parity long, b_parity long")
+    assert [r.b_parity for r in pairs.where(lines._fits()).collect()] == [2**6 - 1, 2**12 - 1]
