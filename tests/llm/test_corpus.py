@@ -390,6 +390,24 @@ def test_lines_of_other_lengths_do_not_meet(spark):
     assert {r.id for r in cells.select("id").distinct().collect()} == {5, 6}
 
 
+def test_lines_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    """They differ in a third of their words; only one is an edited copy."""
+    rng = random.Random(13)
+    passage = letters(rng, 100)
+    texts = [letters(rng, 25) + passage + letters(rng, 25) for _ in range(120)]
+    texts.append([*texts[7][:60], "new", *texts[7][61:]])
+    similar, compared = lines._similar, []
+
+    def counted(pairs, candidates):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, candidates)
+
+    monkeypatch.setattr(lines, "_similar", counted)
+    found = lines.repeated_lines(documents(spark, [" ".join(x) for x in texts])).collect()
+    assert [r.doc_id for r in found] == [120]
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_every_labelled_text_teaches_toxicity(spark):
     """Each toxic text has a word of its own kind, which only it can teach."""
     rng = random.Random(12)
