@@ -408,6 +408,24 @@ def test_lines_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_lines_with_a_common_phrase_meet_under_longer_segments(spark, monkeypatch):
+    """A few words in many lines do not call for all pairs of their words."""
+    rng = random.Random(14)
+    phrase = letters(rng, 4)
+    texts = [phrase + letters(rng, 36) for _ in range(120)]
+    texts.append([*texts[7][:20], "new", *texts[7][21:]])
+    rare, sought = lines._rare_cells, []
+
+    def counted(candidates):
+        sought.append(candidates.count())
+        return rare(candidates)
+
+    monkeypatch.setattr(lines, "_rare_cells", counted)
+    found = lines.repeated_lines(documents(spark, [" ".join(x) for x in texts])).collect()
+    assert [r.doc_id for r in found] == [120]
+    assert sought == [0]
+
+
 def test_every_labelled_text_teaches_toxicity(spark):
     """Each toxic text has a word of its own kind, which only it can teach."""
     rng = random.Random(12)
